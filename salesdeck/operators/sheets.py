@@ -21,9 +21,9 @@ AGGREGATES = {
 }
 
 POPULATIONS = {
-    "counted": F.col("is_counted"),
-    "sales": F.col("is_counted") & F.col("is_sale"),
-    "all": F.lit(True),
+    "counted": lambda: F.col("is_counted"),
+    "sales": lambda: F.col("is_counted") & F.col("is_sale"),
+    "all": lambda: F.lit(True),
 }
 
 
@@ -41,7 +41,7 @@ def metric_by_key(
     or ``mean``; ``where`` names a population (counted, sales, all) or is a condition.
     Rows with a null key are left out, as a spreadsheet lookup would miss them.
     """
-    cond = POPULATIONS[where] if isinstance(where, str) else where
+    cond = POPULATIONS[where]() if isinstance(where, str) else where
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return master.where(cond).groupBy(*keys).agg(AGGREGATES[how](F.col(measure)).alias(name))
