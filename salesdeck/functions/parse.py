@@ -71,20 +71,18 @@ def parse_timestamp(c: Column) -> Column:
     never retried, so an impossible date is null. Otherwise the forms are tried in
     turn: ISO ``yyyy-MM-dd[( |T)HH:mm[:ss]]``, month-first ``M/d/yyyy [H:mm[:ss]]``,
     day-first ``d/M/yyyy [H:mm[:ss]]`` and ``Mon d yyyy`` at midnight.
+
+    The two common forms are rewritten to ISO text and cast, which validates the
+    calendar without any exception; the rare forms extract their fields by regex.
+    Branches of the ``CASE`` are evaluated only for the rows that reach them.
     """
     t = strip_white_space(c)
 
     def g(pattern: str, idx: int) -> Column:
         return _group(t, pattern, idx)
 
-    day_first = _timestamp(
-        g(DAY_FIRST_PREFIX, 3), g(DAY_FIRST_PREFIX, 2), g(DAY_FIRST_PREFIX, 1),
-        g(DAY_FIRST_PREFIX, 4), g(DAY_FIRST_PREFIX, 5), F.lit(0),
-    )
-    iso = _timestamp(
-        g(ISO_FORM, 1), g(ISO_FORM, 2), g(ISO_FORM, 3),
-        g(ISO_FORM, 4), g(ISO_FORM, 5), g(ISO_FORM, 6),
-    )
+    day_first = F.regexp_replace(t, DAY_FIRST_PREFIX + "(?s:.*)$", "$3-$2-$1 $4:$5:00").try_cast(T.TimestampNTZType())
+    iso = t.try_cast(T.TimestampNTZType())
     first, second, year = g(SLASH_FORM, 1), g(SLASH_FORM, 2), g(SLASH_FORM, 3)
     h, mi, s = g(SLASH_FORM, 4), g(SLASH_FORM, 5), g(SLASH_FORM, 6)
     slash = F.coalesce(

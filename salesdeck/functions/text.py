@@ -17,11 +17,23 @@ WHITE_SPACE = (
 )
 
 
+# The same code points as one string, for the character-set form of ``btrim``.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_white_space(c: Column) -> Column:
-    """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove Unicode white space at both ends; null stays null.
+
+    ``btrim`` with a character set is a plain scan from each end, much cheaper
+    than an anchored regular expression on long texts.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:
     """True when the text is null, empty or only white space; never null."""
-    return F.coalesce(c, F.lit("")).rlike(f"^{WHITE_SPACE}*$")
+    return F.coalesce(strip_white_space(c), F.lit("")) == F.lit("")

@@ -4,9 +4,11 @@ Rejected lines are kept with their flags so that the audit tables and the qualit
 counters can see them; the reports filter on ``is_counted`` later.
 
 Shuffles: de-duplication hashes the export on ``order_item_id`` once. The two
-membership tests join against the distinct keys of a dimension, broadcast when the
-dimension is small and otherwise a shuffle join that adaptive execution can split
-when one product code is hot.
+membership tests join against the distinct keys of a dimension. Spark broadcasts
+that side when its size estimate (from the dimension's file size, an upper bound
+for its distinct keys) is under ``spark.sql.autoBroadcastJoinThreshold``; beyond
+it the join stays a shuffle join, which adaptive execution may still turn into a
+broadcast from measured sizes, or split when one product code is hot.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdeck.functions import is_blank, parse_timestamp, price_number
-from salesdeck.session import broadcast_if_small
 
 # Status words, exactly as the shop systems write them.
 CANCELED = "canceled"
@@ -102,7 +103,6 @@ def mark_membership(df: DataFrame, column: str, dimension: DataFrame, key: str,
         .distinct()
         .withColumn(flag, F.lit(True))
     )
-    keys = broadcast_if_small(keys, probe=dimension)
     joined = df.join(keys, df[column] == keys["_mark_key"], "left").drop("_mark_key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

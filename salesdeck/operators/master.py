@@ -2,8 +2,11 @@
 
 The catalog and channel joins are ordinary left joins, so a key listed twice in a
 dimension yields two master lines, as the reports expect. Both dimensions are small
-and broadcast after a row-count check; the voucher side grows with the orders and is
-joined by shuffle on ``order_id``.
+and Spark broadcasts them when their file-size estimate is under the broadcast
+threshold, never by a forced hint; the voucher side grows with the orders and is
+joined by shuffle on ``order_id``. Because the chosen voucher is unique per order
+(an aggregation output), the optimizer drops that join entirely from every report
+that does not read ``voucher_id``.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from pyspark.sql import types as T
 
 from salesdeck.operators.clean import CLEAN_COLUMNS
 from salesdeck.operators.vouchers import clean_vouchers, first_voucher_per_order
-from salesdeck.session import broadcast_if_small
 
 LINE_MONEY = T.DecimalType(38, 8)
 LINE_PROFIT = T.DecimalType(25, 4)
@@ -32,7 +34,6 @@ def enrich_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     dim = catalog.select(
         F.col("sku").alias("_cat_sku"), "category", "brand", "list_price"
     )
-    dim = broadcast_if_small(dim, probe=catalog)
     return lines.join(dim, lines["sku"] == dim["_cat_sku"], "left").drop("_cat_sku")
 
 
@@ -41,7 +42,6 @@ def enrich_channel(lines: DataFrame, channels: DataFrame) -> DataFrame:
     dim = channels.select(
         F.col("channel_id").alias("_ch_id"), "channel_name", "commission_rate", "is_own_store"
     )
-    dim = broadcast_if_small(dim, probe=channels)
     return lines.join(dim, lines["channel_id"] == dim["_ch_id"], "left").drop("_ch_id")
 
 

@@ -10,6 +10,9 @@ versions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,195 @@ def _sales(c: str) -> Column:
     return F.when(F.col("is_sale"), F.col(c))
 
 
+MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+@dataclass(frozen=True)
+class Rollup:
+    """A report as one grouped aggregation that can also be merged from partial results.
+
+    ``measures`` are (name, expression, merge) with merge ``sum``, ``min`` or ``max``:
+    partial results of any split of the lines merge to the same totals. ``distinct``
+    are (name, column) exact distinct counts; incrementally they are kept as the set
+    of (keys, value) pairs already seen. ``keep`` filters merged groups and
+    ``finish`` rounds and derives the published columns.
+    """
+
+    keys: tuple[str, ...]
+    where: Callable[[], Column]
+    measures: tuple[tuple[str, Callable[[], Column], str], ...]
+    distinct: tuple[tuple[str, str], ...]
+    finish: Callable[[DataFrame], DataFrame]
+    keep: Callable[[], Column] | None = None
+
+    def population(self, lines: DataFrame) -> DataFrame:
+        cond = self.where()
+        for k in self.keys:
+            cond = cond & F.col(k).isNotNull()
+        return lines.where(cond)
+
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        """The published report over all ``lines`` in one aggregation."""
+        aggs = [MERGES[m](expr()).alias(name) for name, expr, m in self.measures]
+        aggs += [F.count_distinct(c).alias(name) for name, c in self.distinct]
+        return self._done(self.population(lines).groupBy(*self.keys).agg(*aggs))
+
+    def partial(self, lines: DataFrame) -> DataFrame:
+        """Mergeable measures of a subset of the lines, one row per group."""
+        aggs = [MERGES[m](expr()).alias(name) for name, expr, m in self.measures]
+        return self.population(lines).groupBy(*self.keys).agg(*aggs)
+
+    def pairs(self, lines: DataFrame, name: str) -> DataFrame:
+        """Distinct (keys, value) pairs of the distinct count ``name`` in ``lines``."""
+        column = dict(self.distinct)[name]
+        rows = self.population(lines).where(F.col(column).isNotNull())
+        return rows.select(*self.keys, F.col(column).alias("value")).distinct()
+
+    def merge(self, partials: DataFrame, pairs: dict[str, DataFrame]) -> DataFrame:
+        """The published report from stacked partial results and the seen pairs."""
+        names = [n for n, _ in self.distinct]
+        stacked = partials.select(*self.keys, *[m for m, _, _ in self.measures], *[F.lit(None).cast("long").alias(n) for n in names])
+        for n in names:
+            counts = pairs[n].groupBy(*self.keys).agg(F.count(F.lit(1)).alias(n))
+            filler = [F.lit(None).cast(partials.schema[m].dataType).alias(m) for m, _, _ in self.measures]
+            other = [F.lit(None).cast("long").alias(o) for o in names if o != n]
+            stacked = stacked.unionByName(counts.select(*self.keys, *filler, F.col(n), *other))
+        aggs = [MERGES[m](F.col(name)).alias(name) for name, _, m in self.measures]
+        aggs += [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]
+        return self._done(stacked.groupBy(*self.keys).agg(*aggs))
+
+    def _done(self, merged: DataFrame) -> DataFrame:
+        if self.keep is not None:
+            merged = merged.where(self.keep())
+        return self.finish(merged)
+
+
+def _zero(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0))
+
+
+def _finish_kpi(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "period_start",
+        "period_end",
+        money(_zero("gross_gmv")).alias("gross_gmv"),
+        money(_zero("commission_paid")).alias("commission_paid"),
+        money(_zero("net_revenue")).alias("net_revenue"),
+        money(_zero("gross_profit")).alias("gross_profit"),
+        money(_zero("contribution_margin")).alias("contribution_margin"),
+        ratio(_zero("contribution_margin"), _zero("gross_gmv"), 1, 100).alias("margin_pct"),
+        F.col("orders").cast("bigint"),
+        F.col("unique_customers").cast("bigint"),
+        _zero("units_sold").cast("bigint").alias("units_sold"),
+        ratio(_zero("gross_gmv"), F.col("orders"), 2).alias("aov"),
+    )
+
+
+KPI = Rollup(
+    keys=(),
+    where=lambda: F.col("is_counted"),
+    measures=(
+        ("period_start", lambda: F.col("date"), "min"),
+        ("period_end", lambda: F.col("date"), "max"),
+        ("gross_gmv", lambda: _sales("line_gmv"), "sum"),
+        ("commission_paid", lambda: F.col("line_commission"), "sum"),
+        ("net_revenue", lambda: F.col("line_net_revenue"), "sum"),
+        ("gross_profit", lambda: F.col("line_gross_profit"), "sum"),
+        ("contribution_margin", lambda: F.col("line_contribution_margin"), "sum"),
+        ("units_sold", lambda: _sales("quantity"), "sum"),
+    ),
+    distinct=(("orders", "order_id"), ("unique_customers", "customer_id")),
+    finish=_finish_kpi,
+)
+
+
+def _finish_monthly(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "year_month",
+        money(_zero("gross_gmv")).alias("gross_gmv"),
+        _zero("units").cast("bigint").alias("units"),
+        money(_zero("net_revenue")).alias("net_revenue"),
+        money(_zero("contribution_margin")).alias("contribution_margin"),
+        F.col("orders").cast("bigint"),
+    )
+
+
+MONTHLY = Rollup(
+    keys=("year_month",),
+    where=lambda: F.col("is_counted"),
+    measures=(
+        ("gross_gmv", lambda: _sales("line_gmv"), "sum"),
+        ("units", lambda: _sales("quantity"), "sum"),
+        ("net_revenue", lambda: F.col("line_net_revenue"), "sum"),
+        ("contribution_margin", lambda: F.col("line_contribution_margin"), "sum"),
+        ("sale_lines", lambda: F.col("is_sale").cast("long"), "sum"),
+    ),
+    distinct=(("orders", "order_id"),),
+    finish=_finish_monthly,
+    keep=lambda: F.col("sale_lines") > 0,
+)
+
+
+def _finish_product(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "sku",
+        "item_name",
+        "category",
+        _zero("units").cast("bigint").alias("units"),
+        money(_zero("gross_gmv")).alias("gross_gmv"),
+        money(_zero("net_revenue")).alias("net_revenue"),
+        money(_zero("commission")).alias("commission"),
+        money(_zero("contribution_margin")).alias("contribution_margin"),
+        ratio(_zero("contribution_margin"), _zero("gross_gmv"), 1, 100).alias("margin_pct"),
+    )
+
+
+PRODUCT = Rollup(
+    keys=("sku", "item_name", "category"),
+    where=lambda: F.col("is_counted") & F.col("is_sale"),
+    measures=(
+        ("units", lambda: F.col("quantity"), "sum"),
+        ("gross_gmv", lambda: F.col("line_gmv"), "sum"),
+        ("net_revenue", lambda: F.col("line_net_revenue"), "sum"),
+        ("commission", lambda: F.col("line_commission"), "sum"),
+        ("contribution_margin", lambda: F.col("line_contribution_margin"), "sum"),
+    ),
+    distinct=(),
+    finish=_finish_product,
+)
+
+
+def _finish_channel(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "channel_id",
+        "channel_name",
+        "is_own_store_bool",
+        money(_zero("gross_gmv")).alias("gross_gmv"),
+        money(_zero("commission")).alias("commission"),
+        money(_zero("net_revenue")).alias("net_revenue"),
+        money(_zero("contribution_margin")).alias("contribution_margin"),
+        F.col("orders").cast("bigint"),
+        _zero("units").cast("bigint").alias("units"),
+        ratio(_zero("contribution_margin"), _zero("gross_gmv"), 1, 100).alias("margin_pct"),
+        ratio(_zero("gross_gmv"), F.col("orders"), 2).alias("aov"),
+    )
+
+
+CHANNEL = Rollup(
+    keys=("channel_id", "channel_name", "is_own_store_bool"),
+    where=lambda: F.col("is_counted"),
+    measures=(
+        ("gross_gmv", lambda: F.col("line_gmv"), "sum"),
+        ("commission", lambda: F.col("line_commission"), "sum"),
+        ("net_revenue", lambda: F.col("line_net_revenue"), "sum"),
+        ("contribution_margin", lambda: F.col("line_contribution_margin"), "sum"),
+        ("units", lambda: F.col("quantity"), "sum"),
+    ),
+    distinct=(("orders", "order_id"),),
+    finish=_finish_channel,
+)
+
+
 def kpi_summary(master: DataFrame) -> DataFrame:
     """One row of headline KPIs.
 
@@ -40,105 +232,24 @@ def kpi_summary(master: DataFrame) -> DataFrame:
     contribution margin, orders and customers from counted lines. ``margin_pct``
     divides contribution margin by gross GMV and ``aov`` gross GMV by orders.
     """
-    counted = master.where(F.col("is_counted"))
-    sums = counted.agg(
-        F.min("date").alias("period_start"),
-        F.max("date").alias("period_end"),
-        total(_sales("line_gmv")).alias("gross_gmv"),
-        total("line_commission").alias("commission_paid"),
-        total("line_net_revenue").alias("net_revenue"),
-        total("line_gross_profit").alias("gross_profit"),
-        total("line_contribution_margin").alias("contribution_margin"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        total(_sales("quantity")).cast("bigint").alias("units_sold"),
-    )
-    return sums.select(
-        "period_start",
-        "period_end",
-        money("gross_gmv").alias("gross_gmv"),
-        money("commission_paid").alias("commission_paid"),
-        money("net_revenue").alias("net_revenue"),
-        money("gross_profit").alias("gross_profit"),
-        money("contribution_margin").alias("contribution_margin"),
-        ratio(F.col("contribution_margin"), F.col("gross_gmv"), 1, 100).alias("margin_pct"),
-        "orders",
-        "unique_customers",
-        "units_sold",
-        ratio(F.col("gross_gmv"), F.col("orders"), 2).alias("aov"),
-    )
+    return KPI.aggregate(master)
 
 
 def monthly_trend(master: DataFrame) -> DataFrame:
     """Per month with at least one sales line: gross GMV and units from sales lines,
     net revenue, contribution margin and distinct orders from counted lines."""
-    counted = master.where(F.col("is_counted") & F.col("year_month").isNotNull())
-    by_month = counted.groupBy("year_month").agg(
-        total(_sales("line_gmv")).alias("gross_gmv"),
-        total(_sales("quantity")).cast("bigint").alias("units"),
-        total("line_net_revenue").alias("net_revenue"),
-        total("line_contribution_margin").alias("contribution_margin"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_if(F.col("is_sale")).alias("_sale_lines"),
-    )
-    return by_month.where("_sale_lines > 0").select(
-        "year_month",
-        money("gross_gmv").alias("gross_gmv"),
-        "units",
-        money("net_revenue").alias("net_revenue"),
-        money("contribution_margin").alias("contribution_margin"),
-        "orders",
-    )
+    return MONTHLY.aggregate(master)
 
 
 def product_performance(master: DataFrame) -> DataFrame:
     """Per sku, the line's own item title and category, over sales lines (not net of returns)."""
-    keys = ["sku", "item_name", "category"]
-    sales = master.where(
-        F.col("is_counted") & F.col("is_sale")
-        & F.col("sku").isNotNull() & F.col("item_name").isNotNull() & F.col("category").isNotNull()
-    )
-    sums = sales.groupBy(*keys).agg(
-        total("quantity").cast("bigint").alias("units"),
-        total("line_gmv").alias("gross_gmv"),
-        total("line_net_revenue").alias("net_revenue"),
-        total("line_commission").alias("commission"),
-        total("line_contribution_margin").alias("contribution_margin"),
-    )
-    return sums.select(
-        *keys,
-        "units",
-        money("gross_gmv").alias("gross_gmv"),
-        money("net_revenue").alias("net_revenue"),
-        money("commission").alias("commission"),
-        money("contribution_margin").alias("contribution_margin"),
-        ratio(F.col("contribution_margin"), F.col("gross_gmv"), 1, 100).alias("margin_pct"),
-    )
+    return PRODUCT.aggregate(master)
 
 
 def channel_performance(master: DataFrame) -> DataFrame:
-    """Per known channel listing, over counted lines, so GMV and units are net of returns."""
-    keys = ["channel_id", "channel_name", "is_own_store_bool"]
-    counted = master.where(F.col("is_counted") & F.col("channel_name").isNotNull())
-    sums = counted.groupBy(*keys).agg(
-        total("line_gmv").alias("gross_gmv"),
-        total("line_commission").alias("commission"),
-        total("line_net_revenue").alias("net_revenue"),
-        total("line_contribution_margin").alias("contribution_margin"),
-        F.count_distinct("order_id").alias("orders"),
-        total("quantity").cast("bigint").alias("units"),
-    )
-    return sums.select(
-        *keys,
-        money("gross_gmv").alias("gross_gmv"),
-        money("commission").alias("commission"),
-        money("net_revenue").alias("net_revenue"),
-        money("contribution_margin").alias("contribution_margin"),
-        "orders",
-        "units",
-        ratio(F.col("contribution_margin"), F.col("gross_gmv"), 1, 100).alias("margin_pct"),
-        ratio(F.col("gross_gmv"), F.col("orders"), 2).alias("aov"),
-    )
+    """Per known channel listing (null channel names are left out by the key filter),
+    over counted lines, so GMV and units are net of returns."""
+    return CHANNEL.aggregate(master)
 
 
 def monthly_channel_performance(master: DataFrame) -> DataFrame:
