@@ -79,6 +79,19 @@ def line_margins(lines: DataFrame) -> DataFrame:
     )
 
 
+def master_lines_without_voucher(clean: DataFrame, catalog: DataFrame, channels: DataFrame) -> DataFrame:
+    """Master lines of ``clean`` with a null ``voucher_id``: every column that only
+    depends on the line itself and the static dimensions, as incremental jobs need."""
+    return (
+        clean.transform(lambda d: enrich_catalog(d, catalog))
+        .transform(lambda d: enrich_channel(d, channels))
+        .withColumn("voucher_id", F.lit(None).cast("string"))
+        .withColumn("is_own_store_bool", own_store_flag(F.col("is_own_store")))
+        .transform(line_margins)
+        .select(MASTER_COLUMNS)
+    )
+
+
 def build_master_lines(
     clean: DataFrame, catalog: DataFrame, channels: DataFrame, vouchers: DataFrame
 ) -> DataFrame:
