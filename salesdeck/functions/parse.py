@@ -64,7 +64,7 @@ def _timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colum
     )
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, stripped: bool = False) -> Column:
     """Exported line time text as a zone-less timestamp, or null when unusable.
 
     A text starting with ``dd/MM/yyyy HH:mm`` is read day-first with seconds 0 and is
@@ -75,8 +75,9 @@ def parse_timestamp(c: Column) -> Column:
     The two common forms are rewritten to ISO text and cast, which validates the
     calendar without any exception; the rare forms extract their fields by regex.
     Branches of the ``CASE`` are evaluated only for the rows that reach them.
+    Pass ``stripped`` when ``c`` is already free of surrounding white space.
     """
-    t = strip_white_space(c)
+    t = c if stripped else strip_white_space(c)
 
     def g(pattern: str, idx: int) -> Column:
         return _group(t, pattern, idx)

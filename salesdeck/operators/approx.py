@@ -1,9 +1,11 @@
-"""Low-memory distinct counts with HyperLogLog++ sketches.
+"""Low-memory distinct counts with HyperLogLog sketches.
 
 An exact distinct count keeps every order id of a group until the final merge; a
 sketch keeps a fixed few kilobytes per group whatever the volume, and partial
-sketches merge on the map side. ``RELATIVE_SD`` of 0.5% keeps a 2% error bound at
-four standard deviations.
+sketches merge on the map side. With ``LG_K`` = 16 (65,536 buckets, about 32 KB per
+group) the relative standard error is about 0.4%, so the 2% bound holds at five
+standard deviations. The sketches are Spark's built-in ``hll_sketch_agg``; they can
+also be stored and merged later with ``hll_union_agg``.
 """
 
 from __future__ import annotations
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 
 from salesdeck.functions import total
 
-RELATIVE_SD = 0.005
+LG_K = 16
 
 
 def _approx(c: str) -> F.Column:
-    return F.approx_count_distinct(c, RELATIVE_SD).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), LG_K)).cast("double")
 
 
 def _aov(gmv: F.Column, orders: F.Column) -> F.Column:

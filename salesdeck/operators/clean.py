@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesdeck.functions import is_blank, parse_timestamp, price_number
+from salesdeck.functions import is_blank, parse_timestamp, price_number, strip_white_space
 
 # Status words, exactly as the shop systems write them.
 CANCELED = "canceled"
@@ -37,11 +37,15 @@ def dedupe_order_items(orders: DataFrame) -> DataFrame:
     """Keep, per ``order_item_id``, the row with the smallest ``export_row``.
 
     This runs before any validation, so the first export wins even when a later copy
-    looks better. ``row_number() == 1`` lets Spark cut each map partition to one row
-    per id before the shuffle.
+    looks better. The export is hashed on ``order_item_id`` once; each id's smallest
+    ``export_row`` comes from an unordered window minimum, so no sort by export row is
+    needed on either side of the shuffle. Rows equal in ``export_row`` are exact
+    copies, and ``dropDuplicates`` on the already partitioned ids keeps one of them
+    without another shuffle.
     """
-    first = Window.partitionBy("order_item_id").orderBy(F.col("export_row").asc_nulls_last())
-    return orders.withColumn("_pos", F.row_number().over(first)).where("_pos = 1").drop("_pos")
+    per_id = Window.partitionBy("order_item_id")
+    first = orders.withColumn("_first_row", F.min("export_row").over(per_id))
+    return first.where(F.col("export_row") == F.col("_first_row")).drop("_first_row").dropDuplicates(["order_item_id"])
 
 
 def normalize_prices(df: DataFrame, source: str = "unit_price", target: str = "unit_price_num") -> DataFrame:
@@ -50,8 +54,14 @@ def normalize_prices(df: DataFrame, source: str = "unit_price", target: str = "u
 
 
 def normalize_timestamps(df: DataFrame, source: str = "created_at", target: str = "created_ts") -> DataFrame:
-    """Add the exported line time as a zone-less timestamp, null when unusable."""
-    return df.withColumn(target, parse_timestamp(F.col(source)))
+    """Add the exported line time as a zone-less timestamp, null when unusable.
+
+    The stripped text is its own column first, so the parser's branches share it
+    instead of each stripping the text again.
+    """
+    stripped = df.withColumn("_created_text", strip_white_space(F.col(source)))
+    parsed = stripped.withColumn(target, parse_timestamp(F.col("_created_text"), stripped=True))
+    return parsed.drop("_created_text")
 
 
 def derive_calendar(df: DataFrame, ts: str = "created_ts") -> DataFrame:
@@ -151,24 +161,54 @@ CLEAN_COLUMNS = [
 ]
 
 
+def _member_keys(dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    return (
+        dimension.select(F.col(key).alias(f"{flag}_key"))
+        .where(F.col(f"{flag}_key").isNotNull())
+        .distinct()
+        .withColumn(flag, F.lit(True))
+    )
+
+
 def clean_columns(rows: DataFrame, catalog: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Parse, flag and price export rows one by one, without de-duplication.
 
     Every step is row-local apart from the two mark joins against static dimensions,
-    so the same chain serves the batch layer and the streaming layer.
+    so the same chain serves the batch layer and the streaming layer. The derived
+    columns are built as one projection over the joined rows (the same rules as the
+    single-step functions above), which keeps the plan small to analyse.
     """
-    return (
-        rows.transform(normalize_prices)
-        .transform(normalize_timestamps)
-        .transform(derive_calendar)
-        .transform(flag_blank_sku)
-        .transform(lambda d: flag_ghost_sku(d, catalog))
-        .transform(lambda d: flag_excluded(d, exclusions))
-        .transform(flag_status)
-        .transform(flag_counted)
-        .transform(line_financials)
-        .select(CLEAN_COLUMNS)
+    skus = _member_keys(catalog, "sku", "_in_catalog")
+    listed = _member_keys(exclusions, "customer_id", "_listed")
+    joined = rows.join(skus, rows["sku"] == skus["_in_catalog_key"], "left").join(
+        listed, rows["customer_id"] == listed["_listed_key"], "left"
     )
+    parsed = joined.withColumns(
+        {
+            "unit_price_num": price_number(F.col("unit_price")),
+            "_created_text": strip_white_space(F.col("created_at")),
+        }
+    ).withColumn("created_ts", parse_timestamp(F.col("_created_text"), stripped=True))
+    status = F.col("status")
+    blank = is_blank(F.col("sku"))
+    ghost = ~F.coalesce(F.col("_in_catalog"), F.lit(False)) & ~blank
+    excluded = F.coalesce(F.col("_listed"), F.lit(False)) | zero_priced(F.col("unit_price_num"), F.col("quantity"))
+    canceled = status.eqNullSafe(CANCELED)
+    reversal = status.eqNullSafe(REVERSAL)
+    derived = {
+        "date": F.to_date(F.col("created_ts")),
+        "year_month": F.date_format(F.col("created_ts"), "yyyy-MM"),
+        "is_blank_sku": blank,
+        "is_ghost_sku": ghost,
+        "is_excluded": excluded,
+        "is_canceled": canceled,
+        "is_reversal": reversal,
+        "is_sale": ~reversal,
+        "is_counted": ~(canceled | excluded | blank | ghost),
+        "line_gmv": F.col("unit_price_num") * F.col("quantity"),
+        "line_cogs": F.col("cost_price") * F.col("quantity"),
+    }
+    return parsed.select([derived[c].alias(c) if c in derived else F.col(c) for c in CLEAN_COLUMNS])
 
 
 def clean_order_lines(orders: DataFrame, catalog: DataFrame, exclusions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from salesdeck.operators.clean import clean_order_lines
 from salesdeck.operators.vouchers import clean_vouchers
 from salesdeck.plans.layers import clean_layer, exports, master_layer
 from salesdeck.schemas import RUN_INPUTS
+from salesdeck.sources import read_exports
 from salesdeck.session import new_work_dir
 from salesdeck.sources.layers import (
     commit_run,
@@ -46,14 +47,24 @@ def reports_long_form(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Master columns any report reads; the materialised copy keeps only these.
+REPORT_INPUT_COLUMNS = [
+    "order_id", "customer_id", "channel_id", "sku", "item_name", "quantity", "promo_label",
+    "export_row", "date", "year_month", "is_sale", "is_counted", "line_gmv", "category",
+    "channel_name", "is_own_store_bool", "line_commission", "line_net_revenue",
+    "line_gross_profit", "line_contribution_margin",
+]
+
+
 def materialised_master(spark: SparkSession, folder: str) -> DataFrame:
-    """The master layer written once to the shared work folder and read back.
+    """The master columns the reports read, written once to the shared work folder.
 
     Six reports read it; the written table cuts the lineage so the export is parsed,
-    de-duplicated and joined once rather than once per report.
+    de-duplicated and joined once rather than once per report, and a lost executor
+    costs a re-read of the table rather than a recomputation of the layers.
     """
     root = new_work_dir(spark, "master")
-    save_layer(master_layer(spark, folder), root)
+    save_layer(master_layer(spark, folder).select(REPORT_INPUT_COLUMNS), root)
     return read_layer(spark, root)
 
 
@@ -92,7 +103,8 @@ def write_report_files(tables: dict[str, DataFrame], run_dir: str) -> None:
                 for f in df.schema.fields
             ]
         )
-        ordered = rounded.orderBy(*publish.publication_order(name))
+        order = publish.publication_order(name)
+        ordered = rounded.orderBy(*order) if order else rounded
         write_csv(ordered, f"{run_dir}/reports/{name}", single_file=name != "product_performance")
 
 
@@ -150,7 +162,7 @@ def run_reporting_to(spark: SparkSession, folder: str, out_root: str) -> tuple[s
     ``out_root`` see either the previous run or this one, never a mixture. Returns
     the run folder and the schemas of the six reports.
     """
-    t = exports(spark, folder, *RUN_INPUTS)
+    t = read_exports(spark, folder, RUN_INPUTS, validate=True)
     run_id = new_run_id()
     run_dir = run_folder(out_root, run_id)
 

@@ -32,11 +32,26 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name) for f in declared.fields])
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One export table, ``<folder>/<name>.parquet``, with its declared columns."""
-    return check_schema(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
+def export_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several export tables at once; every schema is checked before any is used."""
-    return {name: read_export(spark, folder, name) for name in names}
+def read_export(spark: SparkSession, folder: str, name: str, validate: bool = False) -> DataFrame:
+    """One export table, ``<folder>/<name>.parquet``, with its declared columns.
+
+    By default the declared schema is given to the reader, which skips schema
+    inference; a column stored with another type then fails the scan. With
+    ``validate`` the stored schema is read first and a missing or mistyped column
+    fails at once, before any job runs.
+    """
+    path = export_path(folder, name)
+    if validate:
+        return check_schema(spark.read.parquet(path), name)
+    return spark.read.schema(EXPORTS[name]).parquet(path)
+
+
+def read_exports(
+    spark: SparkSession, folder: str, names: Iterable[str], validate: bool = False
+) -> dict[str, DataFrame]:
+    """Several export tables at once; with ``validate`` every schema is checked before any is used."""
+    return {name: read_export(spark, folder, name, validate) for name in names}
