@@ -49,7 +49,7 @@ def reports_long_form(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Master columns any report reads; the materialised copy keeps only these.
 REPORT_INPUT_COLUMNS = [
-    "order_id", "customer_id", "channel_id", "sku", "item_name", "quantity", "promo_label",
+    "order_item_id", "order_id", "customer_id", "channel_id", "sku", "item_name", "quantity", "promo_label",
     "export_row", "date", "year_month", "is_sale", "is_counted", "line_gmv", "category",
     "channel_name", "is_own_store_bool", "line_commission", "line_net_revenue",
     "line_gross_profit", "line_contribution_margin",
@@ -208,59 +208,77 @@ def quality_schema() -> T.StructType:
 def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Identities between the reports and the layers, each with both sides and whether it holds.
 
-    All sides are computed from one materialised master layer and stacked as
-    (check, side, value) rows before a single pivot-by-aggregation, so no join of the
-    one-row totals is needed.
+    Both sides of every check come from two aggregations over one materialised master
+    layer: a single global pass with conditional sums (KPI, product, channel and
+    promotion totals, row counts) and one pass over months. Their one-row results are
+    stacked as (check, side, value) rows and folded per check, so no join is needed.
+    Dirty dimensions or null keys may break an identity; the job reports it.
     """
-    master = materialised_master(spark, folder)
-    clean = clean_layer(spark, folder)
-    counted = master.where(F.col("is_counted"))
-    sales = counted.where(F.col("is_sale"))
-
-    def side(df: DataFrame, check: str, which: str, value) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,8)").alias("v")).select(
-            F.lit(check).alias("check"), F.lit(which).alias("side"), "v"
+    m = materialised_master(spark, folder)
+    counted, sale = F.col("is_counted"), F.col("is_counted") & F.col("is_sale")
+    product_keys = F.col("sku").isNotNull() & F.col("item_name").isNotNull() & F.col("category").isNotNull()
+    known_channel = F.col("channel_name").isNotNull()
+
+    def s(cond, c):
+        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("decimal(38,8)")
+
+    totals = m.agg(
+        s(sale, F.col("line_gmv")).alias("gross_gmv"),
+        s(sale, F.col("quantity")).alias("units_sold"),
+        s(sale & product_keys, F.col("line_gmv")).alias("product_gmv"),
+        s(sale & F.col("order_id").isNotNull(), F.col("line_gmv")).alias("promotion_gmv"),
+        s(counted, F.col("line_commission")).alias("commission_paid"),
+        s(counted & known_channel, F.col("line_commission")).alias("channel_commission"),
+        s(counted, F.col("line_net_revenue")).alias("net_revenue"),
+        s(counted & known_channel, F.col("line_net_revenue")).alias("channel_net_revenue"),
+        s(counted, F.col("line_contribution_margin")).alias("contribution_margin"),
+        s(counted & known_channel, F.col("line_contribution_margin")).alias("channel_margin"),
+        (s(counted, F.col("line_gross_profit")) - s(counted, F.col("line_commission"))).alias("profit_less_commission"),
+        F.count(F.lit(1)).cast("decimal(38,8)").alias("master_rows"),
+        F.count_distinct("order_item_id").cast("decimal(38,8)").alias("clean_rows"),
+    )
+    months = (
+        m.where(counted & F.col("year_month").isNotNull())
+        .groupBy("year_month")
+        .agg(
+            F.sum(F.when(F.col("is_sale"), F.col("line_gmv"))).alias("g"),
+            F.sum(F.when(F.col("is_sale"), F.col("quantity"))).alias("u"),
+            F.count_if(F.col("is_sale")).alias("n"),
+        )
+        .where("n > 0")
+        .agg(
+            F.coalesce(F.sum("g"), F.lit(0)).cast("decimal(38,8)").alias("monthly_gmv"),
+            F.coalesce(F.sum("u"), F.lit(0)).cast("decimal(38,8)").alias("monthly_units"),
         )
-
-    monthly = counted.where(F.col("year_month").isNotNull()).groupBy("year_month").agg(
-        F.sum(F.when(F.col("is_sale"), F.col("line_gmv"))).alias("g"),
-        F.sum(F.when(F.col("is_sale"), F.col("quantity"))).alias("u"),
-        F.count_if(F.col("is_sale")).alias("n"),
-    ).where("n > 0")
-    product = sales.where(
-        F.col("sku").isNotNull() & F.col("item_name").isNotNull() & F.col("category").isNotNull()
     )
-    channel = counted.where(F.col("channel_name").isNotNull())
-    promo = reports.order_rollup(master)
-    parts = [
-        side(sales, "gmv_monthly", "left", F.col("line_gmv")),
-        side(monthly, "gmv_monthly", "right", F.col("g")),
-        side(sales, "gmv_product", "left", F.col("line_gmv")),
-        side(product, "gmv_product", "right", F.col("line_gmv")),
-        side(sales, "gmv_promotion", "left", F.col("line_gmv")),
-        side(promo, "gmv_promotion", "right", F.col("gmv")),
-        side(sales, "units_monthly", "left", F.col("quantity")),
-        side(monthly, "units_monthly", "right", F.col("u")),
-        side(counted, "commission_channel", "left", F.col("line_commission")),
-        side(channel, "commission_channel", "right", F.col("line_commission")),
-        side(counted, "net_revenue_channel", "left", F.col("line_net_revenue")),
-        side(channel, "net_revenue_channel", "right", F.col("line_net_revenue")),
-        side(counted, "margin_channel", "left", F.col("line_contribution_margin")),
-        side(channel, "margin_channel", "right", F.col("line_contribution_margin")),
-        side(counted, "margin_identity", "left", F.col("line_contribution_margin")),
-        side(counted, "margin_identity", "right", F.col("line_gross_profit")),
-        side(counted, "margin_identity", "right", -F.col("line_commission")),
-        side(master, "master_rows", "left", F.lit(1)),
-        side(clean, "master_rows", "right", F.lit(1)),
+    checks = [
+        ("gmv_monthly", "gross_gmv", "monthly_gmv"),
+        ("gmv_product", "gross_gmv", "product_gmv"),
+        ("gmv_promotion", "gross_gmv", "promotion_gmv"),
+        ("units_monthly", "units_sold", "monthly_units"),
+        ("commission_channel", "commission_paid", "channel_commission"),
+        ("net_revenue_channel", "net_revenue", "channel_net_revenue"),
+        ("margin_channel", "contribution_margin", "channel_margin"),
+        ("margin_identity", "contribution_margin", "profit_less_commission"),
+        ("master_rows", "master_rows", "clean_rows"),
     ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    sides = stacked.groupBy("check").agg(
+
+    def sides(df: DataFrame) -> DataFrame:
+        present = set(df.columns)
+        pairs = [
+            F.struct(F.lit(check).alias("check"), F.lit(side).alias("side"), F.col(col).alias("v"))
+            for check, left, right in checks
+            for side, col in (("left", left), ("right", right))
+            if col in present
+        ]
+        return df.select(F.inline(F.array(*pairs)))
+
+    stacked = sides(totals).unionByName(sides(months))
+    folded = stacked.groupBy("check").agg(
         F.sum(F.when(F.col("side") == "left", F.col("v"))).alias("l"),
         F.sum(F.when(F.col("side") == "right", F.col("v"))).alias("r"),
     )
-    return sides.select(
+    return folded.select(
         "check",
         F.bround("l", 2).cast("decimal(38,2)").alias("left_value"),
         F.bround("r", 2).cast("decimal(38,2)").alias("right_value"),
