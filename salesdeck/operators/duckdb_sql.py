@@ -384,6 +384,56 @@ QUALITY_ALERTS_SQL = f"""SELECT metric, CAST(value AS BIGINT) AS value,
   metric IN ('duplicates_dropped', 'blank_sku_rows', 'ghost_sku_rows', 'orphan_vouchers') AND value > 0 AS alert
 FROM (UNPIVOT ({DATA_QUALITY_SQL}) ON COLUMNS(*) INTO NAME metric VALUE value)"""
 
+FLAG_ZERO_PRICED_SQL = (
+    f"WITH {PARSED_ROWS_CTE} SELECT export_row, unit_price_num, quantity, "
+    "coalesce(unit_price_num = 0 AND quantity > 0, false) AS is_zero_priced FROM calendar_rows"
+)
+FLAG_STATUS_SQL = (
+    "SELECT export_row, status, coalesce(status = 'canceled', false) AS is_canceled, "
+    "coalesce(status = 'reversal', false) AS is_reversal, NOT coalesce(status = 'reversal', false) AS is_sale "
+    "FROM order_export"
+)
+FLAG_GHOST_SKU_SQL = (
+    f"SELECT export_row, sku, NOT {_blank('sku')} AND NOT EXISTS "
+    "(SELECT 1 FROM product_catalog c WHERE c.sku = o.sku) AS is_ghost_sku FROM order_export o"
+)
+FLAG_EXCLUDED_SQL = (
+    f"WITH {PARSED_ROWS_CTE} SELECT export_row, customer_id, "
+    "EXISTS (SELECT 1 FROM exclusion_list e WHERE e.customer_id = r.customer_id) "
+    "OR coalesce(unit_price_num = 0 AND quantity > 0, false) AS is_excluded FROM calendar_rows r"
+)
+DEDUPE_ORDER_ITEMS_SQL = (
+    "SELECT * EXCLUDE (_pos) FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY export_row) AS _pos "
+    "FROM order_export) WHERE _pos = 1"
+)
+FLAG_COUNTED_SQL = f"WITH {CLEAN_LINES_CTE} SELECT order_item_id, is_counted FROM clean"
+LINE_FINANCIALS_SQL = f"WITH {CLEAN_LINES_CTE} SELECT order_item_id, line_gmv, line_cogs FROM clean"
+ENRICH_CATALOG_SQL = (
+    f"WITH {CLEAN_LINES_CTE} SELECT c.order_item_id, c.sku, k.category, k.brand, k.list_price "
+    "FROM clean c LEFT JOIN product_catalog k ON k.sku = c.sku"
+)
+ENRICH_CHANNEL_SQL = (
+    f"WITH {CLEAN_LINES_CTE} SELECT c.order_item_id, c.channel_id, h.channel_name, h.commission_rate, h.is_own_store "
+    "FROM clean c LEFT JOIN channel_master h ON h.channel_id = c.channel_id"
+)
+ATTACH_VOUCHER_SQL = _with(
+    "SELECT c.order_item_id, c.order_id, f.voucher_id FROM clean c LEFT JOIN first_voucher f ON f.order_id = c.order_id"
+)
+FLAG_OWN_STORE_SQL = (
+    "SELECT channel_id, channel_name, is_own_store, coalesce(upper(is_own_store) = 'TRUE', false) AS is_own_store_bool "
+    "FROM channel_master"
+)
+LINE_MARGINS_SQL = _with(
+    "SELECT order_item_id, channel_id, line_gmv, commission_rate, line_commission, line_net_revenue, "
+    "line_gross_profit, line_contribution_margin FROM master"
+)
+_POPULATION = (
+    "order_item_id, order_id, customer_id, channel_id, sku, year_month, quantity, line_gmv, "
+    "line_net_revenue, line_contribution_margin"
+)
+COUNTED_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_counted")
+SALES_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_counted AND is_sale")
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
@@ -421,4 +471,18 @@ REFERENCE_SQL: dict[str, str] = {
     "top_products_by_gmv": TOP_PRODUCTS_BY_GMV_SQL,
     "top_products_by_margin": TOP_PRODUCTS_BY_MARGIN_SQL,
     "channel_ranking": CHANNEL_RANKING_SQL,
+    "flag_zero_priced": FLAG_ZERO_PRICED_SQL,
+    "flag_status": FLAG_STATUS_SQL,
+    "flag_ghost_sku": FLAG_GHOST_SKU_SQL,
+    "flag_excluded": FLAG_EXCLUDED_SQL,
+    "dedupe_order_items": DEDUPE_ORDER_ITEMS_SQL,
+    "flag_counted": FLAG_COUNTED_SQL,
+    "line_financials": LINE_FINANCIALS_SQL,
+    "enrich_catalog": ENRICH_CATALOG_SQL,
+    "enrich_channel": ENRICH_CHANNEL_SQL,
+    "attach_voucher": ATTACH_VOUCHER_SQL,
+    "flag_own_store": FLAG_OWN_STORE_SQL,
+    "line_margins": LINE_MARGINS_SQL,
+    "counted_population": COUNTED_POPULATION_SQL,
+    "sales_population": SALES_POPULATION_SQL,
 }
