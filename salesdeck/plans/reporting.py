@@ -23,6 +23,7 @@ from salesdeck.sources.layers import (
     run_folder,
     save_layer,
     write_csv,
+    write_scratch,
 )
 
 
@@ -63,9 +64,7 @@ def materialised_master(spark: SparkSession, folder: str) -> DataFrame:
     de-duplicated and joined once rather than once per report, and a lost executor
     costs a re-read of the table rather than a recomputation of the layers.
     """
-    root = new_work_dir(spark, "master")
-    save_layer(master_layer(spark, folder).select(REPORT_INPUT_COLUMNS), root)
-    return read_layer(spark, root)
+    return write_scratch(master_layer(spark, folder).select(REPORT_INPUT_COLUMNS), new_work_dir(spark, "master"))
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,10 +137,8 @@ def report_files(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard JSON document and return it read back and flattened."""
     t = exports(spark, folder, "order_export", "traffic_funnel")
-    lines = clean_layer(spark, folder)
-    root_m = new_work_dir(spark, "master")
-    save_layer(master_layer(spark, folder, lines), root_m)
-    master = read_layer(spark, root_m)
+    lines = write_scratch(clean_layer(spark, folder), new_work_dir(spark, "clean"))
+    master = write_scratch(master_layer(spark, folder, lines).select(REPORT_INPUT_COLUMNS), new_work_dir(spark, "master"))
     tables = six_reports(master, t["traffic_funnel"])
     flagged = clean_vouchers(exports(spark, folder, "voucher_usage")["voucher_usage"], lines)
     dq = quality.data_quality(t["order_export"], lines, flagged)

@@ -59,6 +59,16 @@ def save_layer(df: DataFrame, root: str, run_id: str | None = None, commit: bool
     return target
 
 
+def write_scratch(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder only this job uses, and read it back.
+
+    For intermediate tables that cut a long lineage within one job; nothing else
+    reads the folder, so no commit marker is needed.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_layer(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed content of a layer root written by ``save_layer``."""
     return spark.read.parquet(latest_run(spark, root))
