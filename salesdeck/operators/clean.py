@@ -37,15 +37,14 @@ def dedupe_order_items(orders: DataFrame) -> DataFrame:
     """Keep, per ``order_item_id``, the row with the smallest ``export_row``.
 
     This runs before any validation, so the first export wins even when a later copy
-    looks better. The export is hashed on ``order_item_id`` once; each id's smallest
-    ``export_row`` comes from an unordered window minimum, so no sort by export row is
-    needed on either side of the shuffle. Rows equal in ``export_row`` are exact
-    copies, and ``dropDuplicates`` on the already partitioned ids keeps one of them
-    without another shuffle.
+    looks better. ``row_number() == 1`` over the id lets Spark plan a partial group
+    limit on the map side: every map task keeps at most one row per id before the
+    shuffle, so even an id whose copies make up a large share of the export reaches
+    its reducer as one row per map task. Rows equal in ``export_row`` are exact
+    copies, so which of them is kept does not matter.
     """
-    per_id = Window.partitionBy("order_item_id")
-    first = orders.withColumn("_first_row", F.min("export_row").over(per_id))
-    return first.where(F.col("export_row") == F.col("_first_row")).drop("_first_row").dropDuplicates(["order_item_id"])
+    first = Window.partitionBy("order_item_id").orderBy(F.col("export_row").asc_nulls_last())
+    return orders.withColumn("_pos", F.row_number().over(first)).where("_pos = 1").drop("_pos")
 
 
 def normalize_prices(df: DataFrame, source: str = "unit_price", target: str = "unit_price_num") -> DataFrame:
