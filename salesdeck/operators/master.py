@@ -31,17 +31,13 @@ MASTER_COLUMNS = CLEAN_COLUMNS + [
 
 def enrich_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left join on exact ``sku``: adds category, brand and list_price (never the catalog cost)."""
-    dim = catalog.select(
-        F.col("sku").alias("_cat_sku"), "category", "brand", "list_price"
-    )
+    dim = _catalog_side(catalog)
     return lines.join(dim, lines["sku"] == dim["_cat_sku"], "left").drop("_cat_sku")
 
 
 def enrich_channel(lines: DataFrame, channels: DataFrame) -> DataFrame:
     """Left join on exact ``channel_id``: adds channel_name, commission_rate, is_own_store."""
-    dim = channels.select(
-        F.col("channel_id").alias("_ch_id"), "channel_name", "commission_rate", "is_own_store"
-    )
+    dim = _channel_side(channels)
     return lines.join(dim, lines["channel_id"] == dim["_ch_id"], "left").drop("_ch_id")
 
 
@@ -64,32 +60,56 @@ def flag_own_store(channels: DataFrame) -> DataFrame:
     )
 
 
-def line_margins(lines: DataFrame) -> DataFrame:
-    """Commission (a missing rate is 0), net revenue, gross profit and contribution margin per line."""
+def _margin_columns() -> dict[str, F.Column]:
+    """Commission (a missing rate is 0), net revenue, gross profit and contribution margin."""
     rate = F.coalesce(F.col("commission_rate"), F.lit(0).cast(RATE))
     commission = (F.col("line_gmv") * rate).cast(LINE_MONEY)
     net = (F.col("line_gmv") - commission).cast(LINE_MONEY)
-    return lines.withColumns(
-        {
-            "line_commission": commission,
-            "line_net_revenue": net,
-            "line_gross_profit": (F.col("line_gmv") - F.col("line_cogs")).cast(LINE_PROFIT),
-            "line_contribution_margin": (net - F.col("line_cogs")).cast(LINE_MONEY),
-        }
+    return {
+        "line_commission": commission,
+        "line_net_revenue": net,
+        "line_gross_profit": (F.col("line_gmv") - F.col("line_cogs")).cast(LINE_PROFIT),
+        "line_contribution_margin": (net - F.col("line_cogs")).cast(LINE_MONEY),
+    }
+
+
+def line_margins(lines: DataFrame) -> DataFrame:
+    """Commission (a missing rate is 0), net revenue, gross profit and contribution margin per line."""
+    return lines.withColumns(_margin_columns())
+
+
+def _catalog_side(catalog: DataFrame) -> DataFrame:
+    return catalog.select(F.col("sku").alias("_cat_sku"), "category", "brand", "list_price")
+
+
+def _channel_side(channels: DataFrame) -> DataFrame:
+    return channels.select(F.col("channel_id").alias("_ch_id"), "channel_name", "commission_rate", "is_own_store")
+
+
+def _assemble(clean: DataFrame, catalog: DataFrame, channels: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """Join the dimensions to the clean lines and derive the master columns in one projection."""
+    cat, ch = _catalog_side(catalog), _channel_side(channels)
+    joined = clean.join(cat, clean["sku"] == cat["_cat_sku"], "left").join(
+        ch, clean["channel_id"] == ch["_ch_id"], "left"
     )
+    if chosen is not None:
+        v = chosen.select(F.col("order_id").alias("_v_order"), "voucher_id")
+        joined = joined.join(v, clean["order_id"] == v["_v_order"], "left")
+        voucher = F.col("voucher_id")
+    else:
+        voucher = F.lit(None).cast("string")
+    derived = {
+        "voucher_id": voucher,
+        "is_own_store_bool": own_store_flag(F.col("is_own_store")),
+        **_margin_columns(),
+    }
+    return joined.select([derived[c].alias(c) if c in derived else F.col(c) for c in MASTER_COLUMNS])
 
 
 def master_lines_without_voucher(clean: DataFrame, catalog: DataFrame, channels: DataFrame) -> DataFrame:
     """Master lines of ``clean`` with a null ``voucher_id``: every column that only
     depends on the line itself and the static dimensions, as incremental jobs need."""
-    return (
-        clean.transform(lambda d: enrich_catalog(d, catalog))
-        .transform(lambda d: enrich_channel(d, channels))
-        .withColumn("voucher_id", F.lit(None).cast("string"))
-        .withColumn("is_own_store_bool", own_store_flag(F.col("is_own_store")))
-        .transform(line_margins)
-        .select(MASTER_COLUMNS)
-    )
+    return _assemble(clean, catalog, channels, None)
 
 
 def build_master_lines(
@@ -97,14 +117,7 @@ def build_master_lines(
 ) -> DataFrame:
     """The master layer from the clean layer, the dimensions and the raw voucher export."""
     chosen = first_voucher_per_order(clean_vouchers(vouchers, clean))
-    return (
-        clean.transform(lambda d: enrich_catalog(d, catalog))
-        .transform(lambda d: enrich_channel(d, channels))
-        .transform(lambda d: attach_voucher(d, chosen))
-        .withColumn("is_own_store_bool", own_store_flag(F.col("is_own_store")))
-        .transform(line_margins)
-        .select(MASTER_COLUMNS)
-    )
+    return _assemble(clean, catalog, channels, chosen)
 
 
 def counted_population(master: DataFrame) -> DataFrame:
