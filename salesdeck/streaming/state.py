@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,7 +30,8 @@ class BatchTables:
         if self._committed is None:
             try:
                 rows = self.spark.read.text(f"{self.root}/{COMMITS}/*").collect()
-            except Exception:  # no marker folder yet: nothing committed
+            except AnalysisException:
+                # No marker folder yet: nothing is committed.
                 rows = []
             self._committed = {}
             for r in rows:

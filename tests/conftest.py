@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
-
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pyspark.sql import SparkSession  # noqa: E402
+from pyspark.sql import SparkSession
 
 EXPORT_TABLES = [
     "order_export", "voucher_usage", "product_catalog", "channel_master",
