@@ -2,9 +2,11 @@
 
 Per micro-batch (``foreachBatch``):
 
-1. **Clean lines.** The batch is cleaned like the batch layer; a line id already
-   stored by an earlier batch is dropped (anti-join on the stored ids), so each id is
-   emitted once, with the row of its first arrival, and never retracted.
+1. **Clean lines.** Before the batch reaches ``foreachBatch``, a stateful operator
+   keyed by ``order_item_id`` (``applyInPandasWithState``, state in Spark's state
+   store) passes on only the first arrival of each id: the row with the smallest
+   ``export_row`` among an id's rows in the batch where it first appears. Each id is
+   emitted once and never retracted; the state survives restarts with the checkpoint.
 2. **Reports.** Each report is a ``Rollup``: the new lines' partial sums are stored
    per batch, exact distinct counts keep the (keys, value) pairs seen so far, and the
    published rows are re-merged from these small tables. A late line simply adds to
@@ -23,9 +25,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesdeck.operators.clean import clean_order_lines
+from salesdeck.operators.clean import clean_columns
 from salesdeck.operators.master import master_lines_without_voucher
 from salesdeck.operators.quality import COUNTERS
 from salesdeck.operators.reports import CHANNEL, KPI, MONTHLY, PRODUCT, Rollup
@@ -95,11 +99,11 @@ class OrderStreamJob:
         if attempt is None:
             return
         pending = (batch_id, attempt)
-        orders = batch.where(F.col("_kind") == "order").select(ORDER_COLUMNS)
+        orders = batch.where(F.col("_kind") == "order").select(*ORDER_COLUMNS, "_first")
 
-        cleaned = clean_order_lines(orders, self.catalog, self.exclusions)
-        stored_ids = t.read("clean", cleaned.schema).select("order_item_id")
-        new_lines = t.write("clean", batch_id, attempt, cleaned.join(stored_ids, "order_item_id", "left_anti"))
+        # The stateful step upstream marked each id's first arrival across all batches.
+        firsts = orders.where(F.col("_first")).select(ORDER_COLUMNS)
+        new_lines = t.write("clean", batch_id, attempt, clean_columns(firsts, self.catalog, self.exclusions))
 
         if self.reports:
             master = master_lines_without_voucher(new_lines, self.catalog, self.channels)
@@ -178,15 +182,57 @@ class OrderStreamJob:
         t.write("data_quality", batch_id, attempt, dq)
 
 
+_STREAM_SCHEMA = T.StructType(
+    [T.StructField("_kind", T.StringType())]
+    + [T.StructField(c, _TYPES[c]) for c in _ALL_COLUMNS]
+    + [T.StructField("_first", T.BooleanType())]
+)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Mark the first arrival of every order line id across the whole stream.
+
+    The per-key function is defined here rather than at module level so that it is
+    shipped to the Python workers by value and needs no installed package there.
+    """
+
+    def first_arrival(key: tuple, batches, state: GroupState):
+        # Per key and micro-batch: only the row with the smallest export_row of the
+        # batch in which an id first appears is marked; later copies stay unmarked
+        # but still count as raw rows. A voucher row is keyed by its own export row,
+        # so voucher rows are always marked.
+        import pandas as pd
+
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).drop(columns=["_key"])
+        first = pd.Series(False, index=rows.index)
+        if key[0].startswith("v|"):
+            first[:] = True
+        elif not state.exists:
+            state.update((True,))
+            first[rows["export_row"].idxmin()] = True
+        yield rows.assign(_first=first)
+
+    key = F.when(F.col("_kind") == "order", F.concat(F.lit("o|"), F.col("order_item_id"))).otherwise(
+        F.concat(F.lit("v|"), F.col("export_row").cast("string"))
+    )
+    return stream.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
+        first_arrival,
+        outputStructType=_STREAM_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 def start_order_stream(
     job: OrderStreamJob, orders: DataFrame, vouchers: DataFrame | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Start the stream; its progress and the kept tables live under ``job.root``."""
-    writer = (
-        combined_stream(orders, vouchers if job.vouchers else None)
-        .writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", f"{job.root}/_checkpoint")
-    )
+    stream = first_arrivals(combined_stream(orders, vouchers if job.vouchers else None))
+    writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{job.root}/_checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
