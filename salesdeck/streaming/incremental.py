@@ -55,18 +55,20 @@ _QUALITY_PARTS = [
 ]
 
 
-def combined_stream(orders: DataFrame, vouchers: DataFrame | None = None) -> DataFrame:
-    """Both exports as one stream of tagged rows, so one query sees both in order."""
+def tagged(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of one export in the shared stream layout, tagged with their kind."""
+    return df.select(
+        F.lit(kind).alias("_kind"),
+        *[(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES[c]).alias(c) for c in _ALL_COLUMNS],
+    )
 
-    def tagged(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(
-            F.lit(kind).alias("_kind"),
-            *[(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES[c]).alias(c) for c in _ALL_COLUMNS],
-        )
 
-    out = tagged(orders, "order")
+def combined_stream(orders: DataFrame, vouchers: DataFrame | None = None) -> DataFrame:
+    """Both exports as one stream: order rows with their first arrivals marked, and
+    voucher rows (always marked), so one query sees both in order."""
+    out = first_arrivals(tagged(orders, "order"))
     if vouchers is not None:
-        out = out.unionByName(tagged(vouchers, "voucher"))
+        out = out.unionByName(tagged(vouchers, "voucher").withColumn("_first", F.lit(True)))
     return out
 
 
@@ -197,28 +199,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """
 
     def first_arrival(key: tuple, batches, state: GroupState):
-        # Per key and micro-batch: only the row with the smallest export_row of the
+        # Per id and micro-batch: only the row with the smallest export_row of the
         # batch in which an id first appears is marked; later copies stay unmarked
-        # but still count as raw rows. A voucher row is keyed by its own export row,
-        # so voucher rows are always marked.
+        # but still count as raw rows.
         import pandas as pd
 
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).drop(columns=["_key"])
+        rows = pd.concat(frames, ignore_index=True)
         first = pd.Series(False, index=rows.index)
-        if key[0].startswith("v|"):
-            first[:] = True
-        elif not state.exists:
+        if not state.exists:
             state.update((True,))
             first[rows["export_row"].idxmin()] = True
         yield rows.assign(_first=first)
 
-    key = F.when(F.col("_kind") == "order", F.concat(F.lit("o|"), F.col("order_item_id"))).otherwise(
-        F.concat(F.lit("v|"), F.col("export_row").cast("string"))
-    )
-    return stream.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
+    return stream.groupBy("order_item_id").applyInPandasWithState(
         first_arrival,
         outputStructType=_STREAM_SCHEMA,
         stateStructType="seen boolean",
@@ -231,7 +227,7 @@ def start_order_stream(
     job: OrderStreamJob, orders: DataFrame, vouchers: DataFrame | None = None, available_now: bool = False
 ) -> StreamingQuery:
     """Start the stream; its progress and the kept tables live under ``job.root``."""
-    stream = first_arrivals(combined_stream(orders, vouchers if job.vouchers else None))
+    stream = combined_stream(orders, vouchers if job.vouchers else None)
     writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{job.root}/_checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
