@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the export tables as views.
+"""Expected results of the jobs as SQL for DuckDB over the export tables as views.
 
 Each constant restates one job's result in plain SQL, independently of the Spark
 code, and the test suite compares the two. The layers are shared CTEs so that every
@@ -434,8 +434,8 @@ _POPULATION = (
 COUNTED_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_counted")
 SALES_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_counted AND is_sale")
 
-# Query name -> reference SQL.
-REFERENCE_SQL: dict[str, str] = {
+# Query name -> SQL of its expected result.
+EXPECTED_SQL: dict[str, str] = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS_SQL,
     "derive_calendar": DERIVE_CALENDAR_SQL,

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from salesdeck.operators.duckdb_sql import REFERENCE_SQL
+from salesdeck.operators.duckdb_sql import EXPECTED_SQL
 from salesdeck.plans import jobs
 from tests.conftest import assert_same_rows, data_root, duckdb_views
 
@@ -24,9 +24,9 @@ def duck(folder):
     con.close()
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, folder, duck, name):
-    result = duck.execute(REFERENCE_SQL[name])
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_job_matches_expected_sql(spark, folder, duck, name):
+    result = duck.execute(EXPECTED_SQL[name])
     columns = [d[0] for d in result.description]
     rows = result.fetchall()
     df = getattr(jobs, name)(spark, str(folder))
