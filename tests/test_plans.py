@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from salesdeck.plans import jobs
@@ -15,7 +18,10 @@ REPORT_JOBS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
@@ -33,4 +39,4 @@ def test_voucher_join_is_dropped_when_unused(spark):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.flag_status(spark, str(data_root() / "sf0.001")))
-    assert "ReadSchema: struct<status:string,export_row:bigint>" in plan
+    assert "ReadSchema: struct<status:string,export_row:bigint>" in plan.replace("\n", " ")
