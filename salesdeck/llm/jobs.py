@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.llm import byte_bpe, chat_format, exact_dedup, near_dedup, packing, quality_rules, token_files, url_filter
+from salesdeck.llm import byte_bpe, chat_format, exact_dedup, line_dedup, lm_scoring, near_dedup, packing, quality_rules, token_files, url_filter
 from salesdeck.session import new_work_dir
 
 URL_RULES = [
@@ -32,11 +32,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle=3, max_bits=2)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the attention model and a word-unigram base line."""
+    return lm_scoring.score_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The copy that stays, the group size and the text digest of every document."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with lines dropped that repeat within or across documents."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
@@ -51,9 +61,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, rule and verdict of every page; hosts that mostly serve junk pages are the block list."""
+    """Host, path, rule and verdict of every page; hosts named for unwanted content are the block list."""
     pages = _table(spark, folder, "pages")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.junk_hosts(pages))
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_with_words(pages))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,9 +35,9 @@ class Rule:
 # Ratios per word or per line that has a word.
 RULES = (
     Rule("mean_word_chars", 2.0, 15.0),
-    Rule("symbols_per_word", None, 0.5),
-    Rule("stop_word_ratio", 0.02, None),
-    Rule("dup_line_ratio", None, 0.3),
+    Rule("symbols_per_word", None, 0.25),
+    Rule("stop_word_ratio", 0.05, None),
+    Rule("dup_line_ratio", None, 0.5),
 )
 
 MIN_WORDS = 50

@@ -20,6 +20,8 @@ BITS_PER_KEY = 12
 HASHES = 6
 # The filters go to every executor; a longer list is matched with a join instead.
 MAX_FILTER_BYTES = 64 << 20
+# Parts of host names that stand for adult, gambling, drug-selling, spam and advertising sites.
+BLOCKED_WORDS = "adult porn sex xxx casino poker bet bets betting pills pharma viagra spam ads adserver track tracker".split()
 
 
 @dataclass(frozen=True)
@@ -113,9 +115,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, id_col: s
     return judged.select("page_id", "host", "path", F.col("chosen.rule").alias("rule"), verdict.alias("verdict"))
 
 
-def junk_hosts(pages: DataFrame, symbol_runs: int = 20, share: float = 0.5, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host): hosts of which at least ``share`` of the pages hold ``symbol_runs`` or more runs of three equal symbols."""
+def hosts_with_words(pages: DataFrame, words: list[str] = BLOCKED_WORDS, url_col: str = "url") -> DataFrame:
+    """(host): hosts of ``pages`` of whose name a part between dots and hyphens is one of ``words``."""
     host, _ = url_parts(F.col(url_col))
-    runs = F.size(F.split(F.coalesce(html_col, F.lit("")), r"([#*$%])\1\1")) - 1
-    counted = pages.select(host.alias("host"), (runs >= symbol_runs).cast("int").alias("junk")).where("host != ''")
-    return counted.groupBy("host").agg(F.avg("junk").alias("junk")).where(F.col("junk") >= share).select("host")
+    return pages.select(host.alias("host")).distinct().where(F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, words))))
