@@ -7,10 +7,10 @@ its words in turn. Each worker encodes a distinct word once and remembers its id
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 
 ID_BYTES = 4
@@ -19,25 +19,32 @@ ID_BYTES = 4
 class WordEncoder:
     """Ids of UTF-8 texts as little-endian unsigned 32-bit integers; remembers up to ``max_words`` words."""
 
-    def __init__(self, tokenizer_file: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.max_words = max_words
+        self.generation = max_words // 2
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split()
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > self.max_words:
-                    self.known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
-            yield b"".join(map(self.known.__getitem__, words))
+        self.older: dict[bytes, bytes] = {}  # words in use move on from here, the others go
+
+    def _learn(self, new: set[bytes]) -> None:
+        if len(self.known) + len(new) > self.generation:
+            self.known, self.older = {}, self.known
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        first = list(new - again)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in first], add_special_tokens=False)
+        self.known.update(zip(first, (array("I", e.ids).tobytes() for e in found), strict=True))
+
+    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
+        split = [text.split() for text in texts]
+        distinct = set().union(*split)
+        if new := distinct - self.known.keys():
+            if len(self.known) + len(new) > self.generation:
+                new = distinct  # a new generation starts, which needs all words at hand
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
