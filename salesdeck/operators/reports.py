@@ -326,29 +326,11 @@ def promotion_effect(master: DataFrame) -> DataFrame:
 def conversion_funnel(traffic: DataFrame, master: DataFrame) -> DataFrame:
     """Four funnel totals from daily traffic; the paid stage falls back to KPI orders at 0.
 
-    Traffic sums and the counted order ids meet in one aggregation over their union,
-    so no join is needed to bring the fallback next to the totals.
+    The small traffic table is summed first, so that the order lines are only read and
+    counted when the channels report no paid line at all.
     """
-    order_ids = master.where(F.col("is_counted")).select("order_id")
-    traffic_part = traffic.select(
-        *[F.col(c).alias(c) for _, _, c in FUNNEL_STAGES], F.lit(None).cast("string").alias("order_id")
-    )
-    orders_part = order_ids.select(
-        *[F.lit(None).cast("bigint").alias(c) for _, _, c in FUNNEL_STAGES], "order_id"
-    )
-    sums = traffic_part.unionByName(orders_part).agg(
-        *[total(c).cast("bigint").alias(c) for _, _, c in FUNNEL_STAGES],
-        F.count_distinct("order_id").alias("_orders"),
-    )
-    sums = sums.withColumn(
-        "paid_orders", F.when(F.col("paid_orders") > 0, F.col("paid_orders")).otherwise(F.col("_orders"))
-    )
-    stages = F.array(
-        *[
-            F.struct(F.lit(no).alias("stage_no"), F.lit(name).alias("stage"), F.col(c).alias("count"))
-            for no, name, c in FUNNEL_STAGES
-        ]
-    )
-    return sums.select(F.inline(stages)).select(
-        F.col("stage_no").cast("int"), "stage", F.col("count").cast("bigint")
-    )
+    totals = traffic.agg(*[total(c).cast("bigint").alias(c) for _, _, c in FUNNEL_STAGES]).first().asDict()
+    if totals["paid_orders"] <= 0:
+        totals["paid_orders"] = master.where("is_counted").agg(F.count_distinct("order_id")).first()[0]
+    rows = [(no, name, totals[c]) for no, name, c in FUNNEL_STAGES]
+    return traffic.sparkSession.createDataFrame(rows, "stage_no int, stage string, count bigint")

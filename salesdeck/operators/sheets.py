@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesdeck.functions import is_blank, money, total
+from salesdeck.functions import is_blank, money, ratio, total
 from salesdeck.operators.reports import order_rollup
 
 AGGREGATES = {
@@ -74,7 +74,7 @@ def mean_order_gmv_by_promo(master: DataFrame) -> DataFrame:
     orders = order_rollup(master).withColumn("is_promo", ~is_blank(F.col("promo_label")))
     sums = orders.groupBy("is_promo").agg(total("gmv").alias("_gmv"), F.count(F.lit(1)).alias("_n"))
     return sums.select(
-        "is_promo", F.bround(F.try_divide(F.col("_gmv"), F.col("_n")), 2).cast("double").alias("mean_gmv")
+        "is_promo", ratio(F.col("_gmv"), F.col("_n"), 2).alias("mean_gmv")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from salesdeck.operators import master as master_ops
 from salesdeck.operators import publish, quality, reports
-from salesdeck.operators.clean import clean_order_lines
+from salesdeck.operators.clean import clean_order_lines, quarantine_rejected_lines
 from salesdeck.operators.vouchers import clean_vouchers
 from salesdeck.plans.layers import clean_layer, exports, master_layer
 from salesdeck.schemas import RUN_INPUTS
@@ -68,9 +68,13 @@ def materialised_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The six reports of one run in long form (report, row_key, metric, value)."""
+    """Write the six report tables of one run and return them in long form (report, row_key, metric, value)."""
     traffic = exports(spark, folder, "traffic_funnel")["traffic_funnel"]
-    return reports_long_form(six_reports(materialised_master(spark, folder), traffic))
+    root, run_id = new_work_dir(spark, "report_tables"), new_run_id()
+    tables = six_reports(materialised_master(spark, folder), traffic)
+    written = {name: write_scratch(df, f"{run_folder(root, run_id)}/{name}") for name, df in tables.items()}
+    commit_run(spark, root, run_id)
+    return reports_long_form(written)
 
 
 def write_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +91,13 @@ def write_master_layer(spark: SparkSession, folder: str) -> DataFrame:
     return read_layer(spark, root)
 
 
+def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean lines that do not count, with every reason, to a table of their own and read it back."""
+    root = new_work_dir(spark, "quarantine")
+    save_layer(quarantine_rejected_lines(clean_layer(spark, folder)), root)
+    return read_layer(spark, root)
+
+
 def write_report_files(tables: dict[str, DataFrame], run_dir: str) -> None:
     """One headered CSV folder per report, rows in publication order.
 
@@ -103,8 +114,11 @@ def write_report_files(tables: dict[str, DataFrame], run_dir: str) -> None:
             ]
         )
         order = publish.publication_order(name)
-        ordered = rounded.orderBy(*order) if order else rounded
-        write_csv(ordered, f"{run_dir}/reports/{name}", single_file=name != "product_performance")
+        if name != "product_performance":
+            ordered = rounded.repartition(1).sortWithinPartitions(*order) if order else rounded
+        else:
+            ordered = rounded.orderBy(*order)
+        write_csv(ordered, f"{run_dir}/reports/{name}")
 
 
 def read_report_files(spark: SparkSession, run_dir: str, schemas: dict[str, object]) -> dict[str, DataFrame]:
@@ -114,12 +128,12 @@ def read_report_files(spark: SparkSession, run_dir: str, schemas: dict[str, obje
 
 def write_document(lines: DataFrame, path: str) -> None:
     """Write the ordered document lines as one text file."""
-    lines.orderBy("sec", "part", "pos").select("line").coalesce(1).write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions("sec", "part", "pos").select("line").write.mode("errorifexists").text(path)
 
 
-def read_document(spark: SparkSession, path: str) -> DataFrame:
+def read_document(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse the dashboard document back into one row of sections."""
-    return spark.read.option("multiLine", True).json(path)
+    return spark.read.option("multiLine", True).schema(schema).json(path)
 
 
 def report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,13 +155,13 @@ def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
     master = write_scratch(master_layer(spark, folder, lines).select(REPORT_INPUT_COLUMNS), new_work_dir(spark, "master"))
     tables = six_reports(master, t["traffic_funnel"])
     flagged = clean_vouchers(exports(spark, folder, "voucher_usage")["voucher_usage"], lines)
-    dq = quality.data_quality(t["order_export"], lines, flagged)
+    dq = write_scratch(quality.data_quality(t["order_export"], lines, flagged), new_work_dir(spark, "counters"))
     root = new_work_dir(spark, "dashboard")
     run_id = new_run_id()
     path = f"{run_folder(root, run_id)}/dashboard_data"
     write_document(publish.document_lines(tables, dq), path)
     commit_run(spark, root, run_id)
-    return publish.flatten_document(read_document(spark, f"{latest_run(spark, root)}/dashboard_data"))
+    return publish.flatten_document(read_document(spark, f"{latest_run(spark, root)}/dashboard_data", publish.document_schema(tables, dq)))
 
 
 def run_reporting_to(spark: SparkSession, folder: str, out_root: str) -> tuple[str, dict]:
@@ -178,6 +192,7 @@ def run_reporting_to(spark: SparkSession, folder: str, out_root: str) -> tuple[s
     write_report_files(tables, run_dir)
     dq = quality.data_quality(t["order_export"], clean, flagged)
     write_csv(dq, f"{run_dir}/data_quality")
+    dq = read_csv(spark, f"{run_dir}/data_quality", quality_schema())
     write_document(publish.document_lines(tables, dq), f"{run_dir}/dashboard_data")
     commit_run(spark, out_root, run_id)
     return run_dir, {name: df.schema for name, df in tables.items()}

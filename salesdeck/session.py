@@ -1,16 +1,11 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that a job will ship to every executor. Beyond it the
-# join stays a shuffle join and adaptive execution picks the strategy at run time.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,14 +29,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path under the shared checkpoint folder that no earlier run used."""
     return f"{checkpoint_root(spark)}/salesdeck/{name}-{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df: DataFrame, probe: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when ``probe`` (default ``df``) has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Pass the raw dimension as ``probe``
-    when ``df`` is derived from it by a filter or distinct, so the check stays a cheap
-    prefix scan.
-    """
-    rows = (probe if probe is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -74,16 +74,14 @@ def read_layer(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(latest_run(spark, root))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Headered UTF-8 CSV that round-trips text exactly.
 
     Quotes are escaped by doubling, white space is kept, nulls are empty fields.
-    ``single_file`` merges the already sorted partitions into one file; leave it off
-    for large outputs, whose part files are then in sort order.
+    Every partition becomes one file.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("errorifexists")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -103,6 +101,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .schema(schema)
         .csv(path)
     )

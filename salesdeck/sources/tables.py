@@ -36,13 +36,12 @@ def export_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, folder: str, name: str, validate: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, name: str, validate: bool = True) -> DataFrame:
     """One export table, ``<folder>/<name>.parquet``, with its declared columns.
 
-    By default the declared schema is given to the reader, which skips schema
-    inference; a column stored with another type then fails the scan. With
-    ``validate`` the stored schema is read first and a missing or mistyped column
-    fails at once, before any job runs.
+    The stored schema is read first, from the files' footers, and a missing or mistyped
+    column fails at once, before any job runs. Without ``validate`` the declared schema
+    is given to the reader, and a missing column reads as null.
     """
     path = export_path(folder, name)
     if validate:
@@ -51,7 +50,7 @@ def read_export(spark: SparkSession, folder: str, name: str, validate: bool = Fa
 
 
 def read_exports(
-    spark: SparkSession, folder: str, names: Iterable[str], validate: bool = False
+    spark: SparkSession, folder: str, names: Iterable[str], validate: bool = True
 ) -> dict[str, DataFrame]:
     """Several export tables at once; with ``validate`` every schema is checked before any is used."""
     return {name: read_export(spark, folder, name, validate) for name in names}
