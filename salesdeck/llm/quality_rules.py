@@ -107,4 +107,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "mean_word_chars", "symbols_per_word", "stop_word_ratio", "dup_line_ratio", "base_failed",
     ]
-    return df.select("row.*", F.struct(*quality, (~F.col("base_failed") & compile_rules()).alias("kept")).alias("quality"))
+    verdict = F.struct(*quality, (~F.col("base_failed") & compile_rules()).alias("kept"))
+    # A filter on the verdict must not be pushed into the steps above, which would then run many
+    # times for each text; no filter on its output passes below an explode.
+    return df.select("row", F.explode(F.array(verdict)).alias("quality")).select("row.*", "quality")
