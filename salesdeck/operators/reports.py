@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdeck.functions import is_blank, money, ratio, total
+from salesdeck.functions.numeric import quotient
 
 ORDER_GMV = T.DecimalType(38, 4)
 PROMOTION = "Promotion"
@@ -275,11 +276,12 @@ def monthly_channel_performance(master: DataFrame) -> DataFrame:
     )
 
 
-def order_rollup(master: DataFrame) -> DataFrame:
+def order_rollup(master: DataFrame, *measures: Column) -> DataFrame:
     """Sales lines per order: unrounded GMV, units and the first usable campaign label.
 
     The label is that of the order's earliest-exported sales line whose label is
-    neither null nor empty; a label of spaces is usable here.
+    neither null nor empty; a label of spaces is usable here. Further ``measures`` are
+    aggregated over the same lines.
     """
     sales = master.where(F.col("is_counted") & F.col("is_sale") & F.col("order_id").isNotNull())
     usable = F.col("promo_label").isNotNull() & (F.col("promo_label") != "")
@@ -288,6 +290,7 @@ def order_rollup(master: DataFrame) -> DataFrame:
         total("line_gmv").cast(ORDER_GMV).alias("gmv"),
         total("quantity").cast("bigint").alias("units"),
         first_label["promo_label"].alias("promo_label"),
+        *measures,
     )
 
 
@@ -334,3 +337,26 @@ def conversion_funnel(traffic: DataFrame, master: DataFrame) -> DataFrame:
         totals["paid_orders"] = master.where("is_counted").agg(F.count_distinct("order_id")).first()[0]
     rows = [(no, name, totals[c]) for no, name, c in FUNNEL_STAGES]
     return traffic.sparkSession.createDataFrame(rows, "stage_no int, stage string, count bigint")
+
+
+def channel_conversion_funnel(traffic: DataFrame, master: DataFrame) -> DataFrame:
+    """Traffic totals per channel with the drop-off at each step, beside the counted orders.
+
+    Channels appear if they report traffic or have a counted line; a drop-off from a stage
+    of 0 is null.
+    """
+    stages = {"visitors": "visitors", "views": "views", "add_to_cart": "add_to_cart", "paid_lines": "paid_orders"}
+    visits = traffic.groupBy("channel_id").agg(*[total(c).cast("bigint").alias(name) for name, c in stages.items()])
+    counted = master.where(F.col("is_counted") & F.col("channel_id").isNotNull())
+    orders = counted.groupBy("channel_id").agg(F.count_distinct("order_id").alias("counted_orders"))
+    both = visits.join(orders, "channel_id", "full").na.fill(0)
+
+    def drop_off(before: str, after: str) -> Column:
+        return quotient(F.col(before) - F.col(after), F.col(before), 1, 100)
+
+    return both.select(
+        "channel_id", *stages, "counted_orders",
+        drop_off("visitors", "views").alias("view_drop_off_pct"),
+        drop_off("views", "add_to_cart").alias("cart_drop_off_pct"),
+        drop_off("add_to_cart", "paid_lines").alias("paid_drop_off_pct"),
+    )

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.operators import approx, calendar, clean, master, quality, reports, sheets, views
+from salesdeck.operators import approx, calendar, campaigns, clean, customers, master, quality, reports, returns, sheets, views
 from salesdeck.operators.vouchers import first_voucher_per_order as _first_voucher
 from salesdeck.plans.layers import clean_layer, exports, flagged_vouchers, master_layer, orders
 
@@ -213,6 +213,47 @@ def funnel_step_rates(spark: SparkSession, folder: str) -> DataFrame:
     return views.funnel_step_rates(conversion_funnel(spark, folder))
 
 
+def channel_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel per channel beside its counted orders."""
+    traffic = exports(spark, folder, "traffic_funnel")["traffic_funnel"]
+    return reports.channel_conversion_funnel(traffic, master_layer(spark, folder))
+
+
+# ---- customers, returns and campaigns -----------------------------------------------
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a second order, for the shop and per channel."""
+    return customers.repeat_customer_rate(master_layer(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of each later month among the customers of a first month."""
+    return customers.customer_retention(master.sales_population(master_layer(spark, folder)))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sold units that came back, per product title."""
+    return returns.return_rate_by_product(master_layer(spark, folder))
+
+
+def reconcile_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns and reversals that do not net out."""
+    return returns.reconcile_returns(clean_layer(spark, folder))
+
+
+def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value and margin per campaign label."""
+    return campaigns.campaign_scorecard(master_layer(spark, folder))
+
+
+def voucher_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemptions, sales and margin per voucher."""
+    lines = clean_layer(spark, folder)
+    return campaigns.voucher_performance(flagged_vouchers(spark, folder, lines), orders(spark, folder), master_layer(spark, folder, lines))
+
+
+# ---- data quality -------------------------------------------------------------------
+
 def data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The nine quality counters."""
     lines = clean_layer(spark, folder)
