@@ -19,9 +19,8 @@ from salesdeck.llm import attention
 from salesdeck.llm.common import stored, whole_text, words_of
 from salesdeck.llm.subwords import small_batches, word_encoder
 
+# Each round learns from its share of the windows, and all rounds together from every one.
 ROUNDS = 3
-# In each round a task learns from this many windows in a row, and then from one in so many.
-EAGER_WINDOWS, LEARN_EVERY = 1500, 192
 # Words that make up at least this share of all training tokens are looked up in every task;
 # there can be at most 1 / share of them.
 FREQUENT = 1e-6
@@ -71,8 +70,8 @@ def _trained(rows: DataFrame, weights: np.ndarray, bigrams: np.ndarray, of_id: n
             all_windows = attention.windows([of_id[x] for x in _id_arrays(batch)])
             number = passed + np.arange(len(all_windows.inputs))
             passed += len(number)
-            chosen = (number < EAGER_WINDOWS) | (number % LEARN_EVERY == turn * LEARN_EVERY // ROUNDS)
-            trainer.learn(all_windows[np.random.default_rng(passed).permutation(np.flatnonzero(chosen))])
+            chosen = np.flatnonzero(number % ROUNDS == turn)
+            trainer.learn(all_windows[np.random.default_rng(passed).permutation(chosen)])
         yield pa.record_batch([pa.array([trainer.weights.tolist()], pa.list_(pa.float32())), pa.array([trainer.seen], pa.int64())], ["w", "seen"])
 
     tasks = rows.select("ids").mapInArrow(run, "w array<float>, seen long").where("seen > 0")

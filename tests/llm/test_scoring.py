@@ -7,11 +7,13 @@ import re
 import zlib
 from collections import Counter
 from math import isclose, log10
+from unittest.mock import MagicMock
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from salesdeck.llm import attention
+from salesdeck.llm import attention, lm_scoring
 from salesdeck.llm.lm_scoring import score_documents
 from tests.conftest import data_root
 from tests.llm.samples import documents, odd_texts
@@ -55,6 +57,26 @@ def test_classes_share_out_all_probability():
     assert np.allclose(np.bincount(of_id, 10**share, attention.CLASSES), 1)
 
 
+def test_rounds_together_learn_from_every_token_once(spark, monkeypatch):
+    learned = []
+
+    class Recorder:
+        def __init__(self, weights, bigrams):
+            self.weights, self.seen = weights, 0
+
+        def learn(self, batch):
+            learned.append(int(batch.fresh.sum()))
+
+    monkeypatch.setattr(attention, "Trainer", Recorder)
+    texts = [np.zeros(n, "<u2").tobytes() for n in [700] * 500 + [1, 64, 65]]
+    for turn in range(lm_scoring.ROUNDS):
+        rows = MagicMock()
+        lm_scoring._trained(rows, np.zeros(1), np.zeros(1), np.zeros(1, np.int32), turn)
+        task = rows.select.return_value.mapInArrow.call_args.args[0]
+        list(task(iter([pa.record_batch([pa.array(texts, pa.binary())], ["ids"])])))
+    assert sum(learned) == sum(len(t) // 2 for t in texts)
+
+
 def test_base_line_of_odd_texts(spark):
     texts = odd_texts()
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) + [""] for t in texts]
