@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesdeck.llm import byte_bpe, chat_format, exact_dedup, line_dedup, lm_scoring, near_dedup, packing, quality_rules, token_files, url_filter
+from salesdeck.llm import (
+    byte_bpe,
+    chat_format,
+    exact_dedup,
+    filter_audit,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    packing,
+    quality_rules,
+    token_files,
+    url_filter,
+    vector_codes,
+    word_overlap,
+)
 from salesdeck.session import new_work_dir
 
 URL_RULES = [
@@ -84,6 +98,22 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source at every step of all their orders."""
+    rows, failing = filter_audit.failing_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(rows, failing)
+
+
+def overlapping_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return word_overlap.overlapping_documents(_table(spark, folder, "documents"), shingle=2, percent=80)
+
+
+def vector_product_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as eight codebook numbers each, with their errors."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats all conversations (conv_id, turn, role, text) and describes each as read back from the formatted text."""
     formatted = chat_format.format_conversations(chat_format.reply_chain(turns))
