@@ -8,7 +8,8 @@ Documents with the same set of runs are one node. Nodes that agree in a band of
 a bucket. The heaviest node of a bucket, the one with the most company, is compared with all
 others there and then leaves it; that joins a large group of near-copies at a cost that grows with
 its size. Buckets whose nodes are not in one component by then go on with more nodes at a time
-until nothing is left to compare, so no link between two documents of a bucket is missed.
+until nothing is left to compare. Many documents that merely quote the same passage can share a
+bucket, so four bits of each coordinate first tell which pairs are too far apart to be linked.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesdeck.llm.common import stored, whole_text
@@ -32,7 +33,12 @@ CIRCLE = 1 << 20
 # How many nodes of a bucket are compared with the others grows by this factor in each round.
 MORE_EACH_ROUND = 16
 
-SETS = "row long, doc_id long, n_shingles long, same binary, shingles array<long>, bands array<long>"
+# The four lowest bits of every coordinate, sixteen to a long.
+SKETCH_BITS, SKETCH_LONGS = 4, BANDS * BAND_ROWS // 16
+# Linked pairs are lost to the sketch if it is this many standard deviations off: once in a million.
+SKETCH_SPREAD = 5
+
+SETS = "row long, doc_id long, n_shingles long, same binary, shingles array<long>, sketch array<long>, bands array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -65,18 +71,41 @@ def shingle_set(text: bytes, shingle: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One hash for each band of the set's signature."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The least value of the set for each coordinate."""
     places = (_mixed(shingles) >> np.uint64(44)).astype(np.int64)
     circle, least = _circle(), np.full(BANDS * BAND_ROWS, CIRCLE, np.uint32)
     for at in range(0, len(places), 1024):
         np.minimum(least, circle[places[at : at + 1024]].min(axis=0), out=least)
+    return least
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """One hash for each band of a signature."""
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in least.reshape(BANDS, BAND_ROWS).T:
         keys = _mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys
 
 
+def sketch(least: np.ndarray) -> np.ndarray:
+    """The lowest bits of a signature."""
+    low = (least & 15).astype(np.uint8)
+    return (low[0::2] | low[1::2] << 4).view("<u8")
+
+
+def _sketches_allow(a: str, b: str, percent: int) -> Column:
+    """Whether the share of equal coordinates does not rule out this similarity."""
+    n, same = BANDS * BAND_ROWS, percent / 100 + (1 - percent / 100) / 2**SKETCH_BITS
+    differ = F.lit(0)
+    for i in range(SKETCH_LONGS):
+        x = F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))
+        x = x.bitwiseOR(F.shiftright(x, 2))
+        x = x.bitwiseOR(F.shiftright(x, 1))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= int((1 - same) * n + SKETCH_SPREAD * (n * same * (1 - same)) ** 0.5)
+
+
 def shingle_sets(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
     """For each document its set of runs, a digest ``same`` of that set, and the bands of its signature."""
 
@@ -89,11 +118,11 @@ def shingle_sets(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> D
 
         for batch in small_batches(batches):
             sets = [shingle_set(x.as_py(), shingle) for x in batch.column("text")]
-            bands = [band_keys(x) if len(x) else x for x in sets]
+            least = [signature(x) for x in sets]
             yield pa.record_batch(
                 [batch.column("row"), batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array([xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()), lists(sets), lists(bands)],
-                ["row", "doc_id", "n_shingles", "same", "shingles", "bands"],
+                 pa.array([xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()), lists(sets), lists([sketch(x) for x in least]), lists([band_keys(x) for x in least])],
+                ["row", "doc_id", "n_shingles", "same", "shingles", "sketch", "bands"],
             )
 
     rows = docs.select(
@@ -114,12 +143,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def linked_nodes(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) over all links between nodes that share a bucket.
 
-    ``buckets`` has a row (band, row, n_shingles) for each bucket of each node.
+    ``buckets`` has a row (band, row, n_shingles, sketch) for each bucket of each node.
     """
     waiting = stored(buckets.withColumn("root", F.col("row")), "buckets")
     company = waiting.groupBy("band").agg(F.count("*").alias("company"))
     weights = waiting.join(company, "band").groupBy("row").agg(F.sum("company").alias("weight"))
     waiting = stored(waiting.join(weights, "row"), "buckets")
+    # Written by itself the list of nodes is small, and Spark sends it to the sets rather than the sets to it.
+    compared = stored(weights.select("row"), "nodes-with-company")
+    sets = stored(sets.select("row", "shingles").join(compared, "row", "left_semi"), "sets-to-compare")
     heaviest = Window.partitionBy("band").orderBy(F.desc("weight"), "row")
     links, found, probes = None, None, 1
     while not waiting.isEmpty():
@@ -130,11 +162,11 @@ def linked_nodes(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             largest = members.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
             asking = waiting.join(largest, "band").where("root != largest")
         asking = asking.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= probes)
-        asking = stored(asking.select("band", "row", "root", "n_shingles"), "bucket-probes")
+        asking = stored(asking.select("band", "row", "root", "n_shingles", "sketch"), "bucket-probes")
         a, b = asking.alias("a"), waiting.alias("b")
         less, more = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
         meet = (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (less * 100 >= more * percent)
-        pairs = a.join(b, meet).select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b"))
+        pairs = a.join(b, meet & _sketches_allow("a", "b", percent)).select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b"))
         new = stored(_similar(pairs, sets, percent), "overlap-links")
         links = new if links is None else links.unionByName(new)
         found = stored(components(links), "overlap-components")
@@ -162,7 +194,7 @@ def overlapping_documents(
     nodes = stored(
         sets.where("n_shingles > 0").groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "sets"
     )
-    banded = sets.join(nodes.select("row"), "row", "left_semi").select("row", "n_shingles", F.explode("bands").alias("band"))
+    banded = sets.join(nodes.select("row"), "row", "left_semi").select("row", "n_shingles", "sketch", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     found = linked_nodes(banded.join(shared, "band"), sets, percent)
     if found is None:
