@@ -42,3 +42,24 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("year_month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
     sized = months.select("cohort_month", later, size.alias("cohort_size"), "customers")
     return sized.withColumn("retention_pct", ratio(F.col("customers"), F.col("cohort_size"), 1, 100))
+
+
+def customer_channel_moves(clean: DataFrame) -> DataFrame:
+    """On which channel customers place their next order, staying on one included.
+
+    An order counts once, with the customer, channel and time of its earliest sales line. A customer
+    with very many orders is split by months: only the first order of a month looks at an earlier one.
+    """
+    lines = clean.where("is_counted and is_sale and customer_id is not null and channel_id is not null and created_ts is not null")
+    first = F.min(F.struct("created_ts", "export_row", "customer_id", "channel_id", "year_month"))
+    purchases = lines.groupBy("order_id").agg(first.alias("p")).select("p.*")
+    month, purchase = ["customer_id", "year_month"], F.struct("created_ts", "export_row", "channel_id")
+    within = purchases.withColumn("before", F.lag(purchase).over(Window.partitionBy(*month).orderBy("created_ts", "export_row")))
+    last = purchases.groupBy(*month).agg(F.max(purchase).alias("last"))
+    earlier = last.select(*month, F.lag("last").over(Window.partitionBy("customer_id").orderBy("year_month")).alias("earlier"))
+    came_from = F.coalesce("before.channel_id", "earlier.channel_id")
+    moves = within.join(earlier, month).select(came_from.alias("from_channel"), F.col("channel_id").alias("to_channel"), "customer_id")
+    per_customer = moves.where("from_channel is not null").groupBy("from_channel", "to_channel", "customer_id").agg(F.count("*").alias("n"))
+    sums = per_customer.groupBy("from_channel", "to_channel").agg(F.sum("n").alias("moves"), F.count("*").alias("customers"))
+    leaving = F.sum("moves").over(Window.partitionBy("from_channel"))
+    return sums.withColumn("share_pct", F.col("moves") * F.lit(100.0) / leaving)

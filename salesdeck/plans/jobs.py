@@ -10,9 +10,26 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesdeck.operators import approx, calendar, campaigns, clean, customers, master, quality, reports, returns, sheets, views
+from salesdeck.operators import (
+    approx,
+    baskets,
+    calendar,
+    campaigns,
+    clean,
+    customers,
+    growth,
+    master,
+    pricing,
+    quality,
+    reports,
+    returns,
+    sheets,
+    views,
+)
 from salesdeck.operators.vouchers import first_voucher_per_order as _first_voucher
-from salesdeck.plans.layers import clean_layer, exports, flagged_vouchers, master_layer, orders
+from salesdeck.plans.layers import clean_layer, exports, flagged_vouchers, master_layer, orders, written_clean_layer
+from salesdeck.session import new_work_dir
+from salesdeck.sources.layers import write_scratch
 
 # The reporting span of the daily grids.
 GRID_START = dt.date(2024, 1, 1)
@@ -127,7 +144,7 @@ def enrich_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_voucher(spark: SparkSession, folder: str) -> DataFrame:
     """Clean lines with the voucher chosen for their order."""
-    lines = clean_layer(spark, folder)
+    lines = written_clean_layer(spark, folder)
     chosen = _first_voucher(flagged_vouchers(spark, folder, lines))
     return master.attach_voucher(lines, chosen).select("order_item_id", "order_id", "voucher_id")
 
@@ -139,7 +156,7 @@ def flag_own_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_master_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The master layer."""
-    return master_layer(spark, folder)
+    return master_layer(spark, folder, written_clean_layer(spark, folder))
 
 
 def line_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,15 +265,60 @@ def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def voucher_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Redemptions, sales and margin per voucher."""
-    lines = clean_layer(spark, folder)
+    lines = written_clean_layer(spark, folder)
     return campaigns.voucher_performance(flagged_vouchers(spark, folder, lines), orders(spark, folder), master_layer(spark, folder, lines))
 
 
+# ---- prices, baskets and growth ------------------------------------------------------
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of selling price per product and channel."""
+    return pricing.price_changes(clean_layer(spark, folder))
+
+
+def customer_channel_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """On which channel customers place their next order."""
+    return customers.customer_channel_moves(clean_layer(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that five or more orders hold."""
+    sold = master.sales_population(master_layer(spark, folder)).select("order_id", "sku")
+    return baskets.products_bought_together(write_scratch(sold, new_work_dir(spark, "sold-products")))
+
+
+def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and large order values per channel, month and year."""
+    return baskets.order_value_quantiles(master_layer(spark, folder))
+
+
+def sales_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, channel and category with all subtotals."""
+    return growth.sales_pivot(master_layer(spark, folder))
+
+
+def growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's GMV change by volume, price and product range."""
+    return growth.growth_drivers(master.sales_population(master_layer(spark, folder)))
+
+
+def gmv_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """From the value of everything exported to the contribution margin."""
+    lines = written_clean_layer(spark, folder)
+    return growth.gmv_bridge(clean.normalize_prices(orders(spark, folder)), lines, master_layer(spark, folder, lines))
+
+
+def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes and channel ids that their master table lacks."""
+    t = exports(spark, folder, "product_catalog", "channel_master")
+    return quality.unmatched_keys(written_clean_layer(spark, folder), t["product_catalog"], t["channel_master"])
+
+
 # ---- data quality -------------------------------------------------------------------
 
 def data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The nine quality counters."""
-    lines = clean_layer(spark, folder)
+    lines = written_clean_layer(spark, folder)
     return quality.data_quality(orders(spark, folder), lines, flagged_vouchers(spark, folder, lines))
 
 

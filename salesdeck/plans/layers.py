@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesdeck.operators.clean import clean_order_lines
 from salesdeck.operators.master import build_master_lines
 from salesdeck.operators.vouchers import clean_vouchers
+from salesdeck.session import new_work_dir
 from salesdeck.sources import read_export, read_exports
+from salesdeck.sources.layers import write_scratch
 
 
 def exports(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -26,6 +28,15 @@ def clean_layer(spark: SparkSession, folder: str) -> DataFrame:
     return clean_order_lines(t["order_export"], t["product_catalog"], t["exclusion_list"])
 
 
+def written_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean layer written once to the shared work folder.
+
+    For jobs that use it on both sides of a join or several times: the orders are then read,
+    de-duplicated and parsed once, and columns that the job does not use are not read back.
+    """
+    return write_scratch(clean_layer(spark, folder), new_work_dir(spark, "clean"))
+
+
 def flagged_vouchers(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
     """Voucher redemptions with their orphan flag."""
     clean = clean if clean is not None else clean_layer(spark, folder)

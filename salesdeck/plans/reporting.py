@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesdeck.operators import master as master_ops
-from salesdeck.operators import publish, quality, reports
+from salesdeck.operators import lineage, publish, quality, reports
 from salesdeck.operators.clean import clean_order_lines, quarantine_rejected_lines
+from salesdeck.operators.compare import compare_figures
 from salesdeck.operators.vouchers import clean_vouchers
-from salesdeck.plans.layers import clean_layer, exports, master_layer
+from salesdeck.plans.layers import clean_layer, exports, master_layer, written_clean_layer
 from salesdeck.schemas import RUN_INPUTS
 from salesdeck.sources import read_exports
 from salesdeck.session import new_work_dir
@@ -25,6 +26,7 @@ from salesdeck.sources.layers import (
     write_csv,
     write_scratch,
 )
+from salesdeck.sources.runs import StoredRuns
 
 
 def six_reports(master: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
@@ -71,12 +73,28 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the six report tables of one run and return them in long form (report, row_key, metric, value)."""
     traffic = exports(spark, folder, "traffic_funnel")["traffic_funnel"]
     root, run_id = new_work_dir(spark, "report_tables"), new_run_id()
-    tables = six_reports(materialised_master(spark, folder), traffic)
-    written = {name: write_scratch(df, f"{run_folder(root, run_id)}/{name}") for name, df in tables.items()}
+    written = write_report_tables(six_reports(materialised_master(spark, folder), traffic), run_folder(root, run_id))
     commit_run(spark, root, run_id)
     return reports_long_form(written)
 
 
+def in_publication_order(name: str, df: DataFrame) -> DataFrame:
+    """A report's rows in the order in which they are published.
+
+    The product report may be large, so it keeps its sorted partitions as ordered part files;
+    the others go into one file.
+    """
+    order = publish.publication_order(name)
+    if not order:
+        return df
+    return df.orderBy(*order) if name == "product_performance" else df.repartition(1).sortWithinPartitions(*order)
+
+
+def write_report_tables(tables: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
+    """Write each report, rows in publication order, as a Parquet table of the run and read it back."""
+    return {name: write_scratch(in_publication_order(name, df), f"{run_dir}/{name}") for name, df in tables.items()}
+
+
 def write_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the clean layer to a new layer root and return what reads back."""
     root = new_work_dir(spark, "clean_layer")
@@ -87,7 +105,7 @@ def write_clean_layer(spark: SparkSession, folder: str) -> DataFrame:
 def write_master_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the master layer to a new layer root and return what reads back."""
     root = new_work_dir(spark, "master_layer")
-    save_layer(master_layer(spark, folder), root)
+    save_layer(master_layer(spark, folder, written_clean_layer(spark, folder)), root)
     return read_layer(spark, root)
 
 
@@ -101,8 +119,7 @@ def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def write_report_files(tables: dict[str, DataFrame], run_dir: str) -> None:
     """One headered CSV folder per report, rows in publication order.
 
-    Every fractional value is rounded half-even to 2 places. The product report may
-    be large, so it keeps its sorted partitions as ordered part files.
+    Every fractional value is rounded half-even to 2 places.
     """
     for name, df in tables.items():
         rounded = df.select(
@@ -113,12 +130,7 @@ def write_report_files(tables: dict[str, DataFrame], run_dir: str) -> None:
                 for f in df.schema.fields
             ]
         )
-        order = publish.publication_order(name)
-        if name != "product_performance":
-            ordered = rounded.repartition(1).sortWithinPartitions(*order) if order else rounded
-        else:
-            ordered = rounded.orderBy(*order)
-        write_csv(ordered, f"{run_dir}/reports/{name}")
+        write_csv(in_publication_order(name, rounded), f"{run_dir}/reports/{name}")
 
 
 def read_report_files(spark: SparkSession, run_dir: str, schemas: dict[str, object]) -> dict[str, DataFrame]:
@@ -173,7 +185,12 @@ def run_reporting_to(spark: SparkSession, folder: str, out_root: str) -> tuple[s
     ``out_root`` see either the previous run or this one, never a mixture. Returns
     the run folder and the schemas of the six reports.
     """
-    t = read_exports(spark, folder, RUN_INPUTS, validate=True)
+    return run_over(read_exports(spark, folder, RUN_INPUTS, validate=True), out_root)
+
+
+def run_over(t: dict[str, DataFrame], out_root: str) -> tuple[str, dict]:
+    """As ``run_reporting_to``, over exports that are already read, by name."""
+    spark = t["order_export"].sparkSession
     run_id = new_run_id()
     run_dir = run_folder(out_root, run_id)
 
@@ -189,13 +206,16 @@ def run_reporting_to(spark: SparkSession, folder: str, out_root: str) -> tuple[s
     master = spark.read.parquet(master_path)
 
     tables = six_reports(master, t["traffic_funnel"])
+    schemas = {name: df.schema for name, df in tables.items()}
     write_report_files(tables, run_dir)
+    # The document is built from the written files, so no report is computed twice.
+    tables = read_report_files(spark, run_dir, schemas)
     dq = quality.data_quality(t["order_export"], clean, flagged)
     write_csv(dq, f"{run_dir}/data_quality")
     dq = read_csv(spark, f"{run_dir}/data_quality", quality_schema())
     write_document(publish.document_lines(tables, dq), f"{run_dir}/dashboard_data")
     commit_run(spark, out_root, run_id)
-    return run_dir, {name: df.schema for name, df in tables.items()}
+    return run_dir, schemas
 
 
 def run_reporting(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,12 +226,35 @@ def run_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """
     out_root = new_work_dir(spark, "reporting")
     _, schemas = run_reporting_to(spark, folder, out_root)
-    run_dir = latest_run(spark, out_root)
+    return run_figures(spark, latest_run(spark, out_root), schemas)
+
+
+def run_figures(spark: SparkSession, run_dir: str, schemas: dict) -> DataFrame:
+    """The published figures of a stored run in long form, quality counters included."""
     back = read_report_files(spark, run_dir, schemas)
     dq = read_csv(spark, f"{run_dir}/data_quality", quality_schema())
     return reports_long_form(back).unionByName(publish.quality_long_form(dq))
 
 
+def compare_runs(earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
+    """Run the batch job over two states of the exports and compare all figures that it publishes."""
+    spark = later["order_export"].sparkSession
+    out_root = new_work_dir(spark, "compared-runs")
+    return compare_figures(*[run_figures(spark, *run_over(t, out_root)) for t in (earlier, later)])
+
+
+def store_layers(runs: StoredRuns, run_id: str, t: dict[str, DataFrame]) -> None:
+    """Store the clean and the master layer of one run, and finish it."""
+    clean = runs.save(run_id, "clean", clean_order_lines(t["order_export"], t["product_catalog"], t["exclusion_list"]))
+    runs.save(run_id, "master", master_ops.build_master_lines(clean, t["product_catalog"], t["channel_master"], t["voucher_usage"]))
+    runs.finish(run_id)
+
+
+def trace_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The report rows that every exported order row feeds, with the amount it adds."""
+    return lineage.trace_report_lines(exports(spark, folder, "order_export")["order_export"], materialised_master(spark, folder))
+
+
 def quality_schema() -> T.StructType:
     """Schema of the stored quality counters."""
     return T.StructType([T.StructField(c, T.LongType()) for c in quality.COUNTERS])
