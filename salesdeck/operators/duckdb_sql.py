@@ -435,6 +435,89 @@ COUNTED_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_count
 SALES_POPULATION_SQL = _with(f"SELECT {_POPULATION} FROM master WHERE is_counted AND is_sale")
 
 # Query name -> SQL of its expected result.
+PRICE_CHANGES_SQL = f"""WITH {CLEAN_LINES_CTE}
+, sales AS (
+  SELECT *, lag(order_item_id) OVER w AS previous_item_id, lag(unit_price_num) OVER w AS previous_price FROM clean
+  WHERE is_counted AND is_sale AND channel_id IS NOT NULL AND created_ts IS NOT NULL AND unit_price_num > 0
+  WINDOW w AS (PARTITION BY sku, channel_id ORDER BY created_ts, export_row))
+SELECT order_item_id, sku, channel_id, created_ts, previous_item_id, previous_price, unit_price_num AS price,
+  CAST(unit_price_num - previous_price AS DOUBLE) * 100 / CAST(previous_price AS DOUBLE) AS change_pct
+FROM sales WHERE unit_price_num <> previous_price"""
+
+CUSTOMER_CHANNEL_MOVES_SQL = f"""WITH {CLEAN_LINES_CTE}
+, purchases AS (
+  SELECT * FROM clean WHERE is_counted AND is_sale AND customer_id IS NOT NULL AND channel_id IS NOT NULL AND created_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY created_ts, export_row) = 1),
+moves AS (
+  SELECT customer_id, channel_id AS from_channel, lead(channel_id) OVER (PARTITION BY customer_id ORDER BY created_ts, export_row) AS to_channel
+  FROM purchases)
+SELECT from_channel, to_channel, count(*) AS moves, count(DISTINCT customer_id) AS customers,
+  count(*) * 100.0::DOUBLE / sum(count(*)) OVER (PARTITION BY from_channel) AS share_pct
+FROM moves WHERE to_channel IS NOT NULL GROUP BY from_channel, to_channel"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, held AS (SELECT DISTINCT order_id, sku FROM master WHERE is_counted AND is_sale AND order_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM held),
+o AS (SELECT sku, count(*) AS orders FROM held GROUP BY sku),
+p AS (
+  SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY a.sku, b.sku HAVING count(*) >= 5)
+SELECT sku_a, sku_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+  CAST(orders_together AS DOUBLE) * n / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM p JOIN o a ON a.sku = sku_a JOIN o b ON b.sku = sku_b CROSS JOIN n""")
+
+SALES_PIVOT_SQL = _with(f"""
+SELECT grouping(year_month) = 0 AS by_month, grouping(channel_id) = 0 AS by_channel, grouping(category) = 0 AS by_category,
+  year_month, channel_id, category, {_money('sum(line_gmv) FILTER (WHERE is_sale)')} AS gross_gmv,
+  {_money('sum(line_contribution_margin)')} AS contribution_margin,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM master WHERE is_counted GROUP BY CUBE (year_month, channel_id, category)""")
+
+GROWTH_DRIVERS_SQL = _with(f"""
+, m AS (
+  SELECT year_month, sku, coalesce(sum(quantity), 0) AS units, coalesce(sum(line_gmv), 0) AS gmv
+  FROM master WHERE is_counted AND is_sale AND year_month IS NOT NULL GROUP BY year_month, sku),
+months AS (SELECT year_month, lag(year_month) OVER (ORDER BY year_month) AS previous_month FROM (SELECT DISTINCT year_month FROM m)),
+skus AS (SELECT DISTINCT sku FROM m),
+b AS (
+  SELECT x.year_month, x.previous_month, coalesce(n.units, 0) AS units, coalesce(n.gmv, 0) AS gmv,
+    coalesce(p.units, 0) AS old_units, coalesce(p.gmv, 0) AS old_gmv
+  FROM months x CROSS JOIN skus k
+  LEFT JOIN m n ON n.year_month = x.year_month AND n.sku = k.sku
+  LEFT JOIN m p ON p.year_month = x.previous_month AND p.sku = k.sku
+  WHERE x.previous_month IS NOT NULL)
+SELECT year_month, previous_month, {_money('sum(gmv - old_gmv)')} AS gmv_change,
+  round_even(coalesce(sum((units - old_units) * (CAST(old_gmv AS DOUBLE) / old_units)) FILTER (WHERE units > 0 AND old_units > 0), 0), 2) AS volume_effect,
+  round_even(coalesce(sum(gmv - units * (CAST(old_gmv AS DOUBLE) / old_units)) FILTER (WHERE units > 0 AND old_units > 0), 0), 2) AS price_effect,
+  round_even(CAST(coalesce(sum(gmv - old_gmv) FILTER (WHERE NOT (units > 0 AND old_units > 0)), 0) AS DOUBLE), 2) AS range_effect
+FROM b GROUP BY year_month, previous_month""")
+
+GMV_BRIDGE_SQL = _with(f"""
+, steps AS (
+  SELECT 1 AS step_no, 'exported' AS step, (SELECT sum(unit_price_num * quantity) FROM parsed_rows WHERE status IS DISTINCT FROM 'reversal') AS x
+  UNION ALL SELECT 2, 'duplicates', (SELECT sum(line_gmv) FROM clean WHERE is_sale) - (SELECT sum(unit_price_num * quantity) FROM parsed_rows WHERE status IS DISTINCT FROM 'reversal')
+  UNION ALL SELECT 3, 'canceled', (SELECT -sum(line_gmv) FROM clean WHERE is_sale AND is_canceled)
+  UNION ALL SELECT 4, 'excluded', (SELECT -sum(line_gmv) FROM clean WHERE is_sale AND NOT is_canceled AND is_excluded)
+  UNION ALL SELECT 5, 'blank_sku', (SELECT -sum(line_gmv) FROM clean WHERE is_sale AND NOT is_canceled AND NOT is_excluded AND is_blank_sku)
+  UNION ALL SELECT 6, 'ghost_sku', (SELECT -sum(line_gmv) FROM clean WHERE is_sale AND NOT is_canceled AND NOT is_excluded AND is_ghost_sku)
+  UNION ALL SELECT 7, 'repeated_listings', (SELECT sum(line_gmv) FROM master WHERE is_counted AND is_sale) - (SELECT sum(line_gmv) FROM clean WHERE is_counted AND is_sale)
+  UNION ALL SELECT 8, 'reversals', (SELECT sum(line_gmv) FROM master WHERE is_counted AND is_reversal)
+  UNION ALL SELECT 9, 'commission', (SELECT -sum(line_commission) FROM master WHERE is_counted)
+  UNION ALL SELECT 10, 'unknown_cost', (SELECT -sum(line_net_revenue) FROM master WHERE is_counted AND cost_price IS NULL)
+  UNION ALL SELECT 11, 'cost_of_goods', (SELECT -sum(line_cogs) FROM master WHERE is_counted))
+SELECT step_no, step, {_money('x')} AS amount, {_money('sum(coalesce(x, 0)) OVER (ORDER BY step_no)')} AS balance FROM steps""")
+
+
+def _unmatched(field: str, table: str) -> str:
+    listed, used = (f"lower({_strip(f'{t}.{field}')})" for t in "kc")
+    return f"""SELECT '{field}' AS field, {field} AS value, count(*) AS lines, {_money('sum(line_gmv)')} AS gmv,
+  (SELECT min(k.{field}) FROM {table} k WHERE {listed} = {used}) AS suggestion
+FROM clean c WHERE NOT is_canceled AND NOT is_excluded AND NOT {_blank(field)}
+  AND NOT EXISTS (SELECT 1 FROM {table} k WHERE k.{field} = c.{field}) GROUP BY {field}"""
+
+
+UNMATCHED_KEYS_SQL = f"WITH {CLEAN_LINES_CTE}\n{_unmatched('sku', 'product_catalog')}\nUNION ALL {_unmatched('channel_id', 'channel_master')}"
+
 EXPECTED_SQL: dict[str, str] = {
     "normalize_prices": NORMALIZE_PRICES_SQL,
     "normalize_timestamps": NORMALIZE_TIMESTAMPS_SQL,
@@ -485,4 +568,11 @@ EXPECTED_SQL: dict[str, str] = {
     "line_margins": LINE_MARGINS_SQL,
     "counted_population": COUNTED_POPULATION_SQL,
     "sales_population": SALES_POPULATION_SQL,
+    "price_changes": PRICE_CHANGES_SQL,
+    "customer_channel_moves": CUSTOMER_CHANNEL_MOVES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "sales_pivot": SALES_PIVOT_SQL,
+    "growth_drivers": GROWTH_DRIVERS_SQL,
+    "gmv_bridge": GMV_BRIDGE_SQL,
+    "unmatched_keys": UNMATCHED_KEYS_SQL,
 }

@@ -40,3 +40,10 @@ def test_voucher_join_is_dropped_when_unused(spark):
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.flag_status(spark, str(data_root() / "sf0.001")))
     assert "ReadSchema: struct<status:string,export_row:bigint>" in plan.replace("\n", " ")
+
+
+@pytest.mark.parametrize("name, scans", [("build_master_lines", 0), ("attach_voucher", 0), ("gmv_bridge", 1), ("data_quality", 1)])
+def test_clean_lines_are_written_once_for_jobs_that_use_them_twice(spark, name, scans):
+    """Beyond the written clean lines, a plan reads the export only where it reports on raw rows."""
+    plan = plan_text(getattr(jobs, name)(spark, str(data_root() / "sf0.001")))
+    assert sum(line.startswith("Location") and "order_export" in line for line in plan.splitlines()) == scans
