@@ -31,7 +31,7 @@ from salesdeck.llm.subwords import small_batches
 BANDS, BAND_ROWS = 32, 5
 CIRCLE = 1 << 20
 # How many nodes of a bucket are compared with the others grows by this factor in each round.
-MORE_EACH_ROUND = 16
+MORE_EACH_ROUND = 1000
 
 # The four lowest bits of every coordinate, sixteen to a long.
 SKETCH_BITS, SKETCH_LONGS = 4, BANDS * BAND_ROWS // 16
