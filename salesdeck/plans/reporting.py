@@ -260,82 +260,52 @@ def quality_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.LongType()) for c in quality.COUNTERS])
 
 
-def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Identities between the reports and the layers, each with both sides and whether it holds.
+# Each check by name: two sums that agree unless keys are missing or dimensions list one twice.
+CHECKS = [
+    ("gmv_monthly", "kpi_summary.gross_gmv", "monthly_trend.gross_gmv"),
+    ("gmv_product", "kpi_summary.gross_gmv", "product_performance.gross_gmv"),
+    ("gmv_promotion", "kpi_summary.gross_gmv", "promotion_effect.gmv"),
+    ("units_monthly", "kpi_summary.units_sold", "monthly_trend.units"),
+    ("commission_channel", "kpi_summary.commission_paid", "channel_performance.commission"),
+    ("net_revenue_channel", "kpi_summary.net_revenue", "channel_performance.net_revenue"),
+    ("margin_channel", "kpi_summary.contribution_margin", "channel_performance.contribution_margin"),
+    ("margin_identity", "kpi_summary.contribution_margin", "kpi_summary.profit_less_commission"),
+    ("master_rows", "layers.master_rows", "layers.clean_rows"),
+]
 
-    Both sides of every check come from two aggregations over one materialised master
-    layer: a single global pass with conditional sums (KPI, product, channel and
-    promotion totals, row counts) and one pass over months. Their one-row results are
-    stacked as (check, side, value) rows and folded per check, so no join is needed.
-    Dirty dimensions or null keys may break an identity; the job reports it.
+
+def unrounded_reports(master: DataFrame) -> dict[str, DataFrame]:
+    """The sums behind the reports, one row per report row, before rounding."""
+    rollups = {"monthly_trend": reports.MONTHLY, "product_performance": reports.PRODUCT, "channel_performance": reports.CHANNEL}
+    kpi = reports.KPI.partial(master).withColumn("profit_less_commission", F.col("gross_profit") - F.col("commission_paid"))
+    rows = master.agg(F.count(F.lit(1)).alias("master_rows"), F.count_distinct("order_item_id").alias("clean_rows"))
+    sums = {name: rollup.partial(master).where(rollup.keep() if rollup.keep else F.lit(True)) for name, rollup in rollups.items()}
+    return sums | {"kpi_summary": kpi, "promotion_effect": reports.order_rollup(master), "layers": rows}
+
+
+def reconcile(sums: dict[str, DataFrame]) -> DataFrame:
+    """Compare the reports' unrounded sums: ``check, left_value, right_value, holds``.
+
+    Every report is added up by itself, so an error in one shows as a check that does not hold.
     """
-    m = materialised_master(spark, folder)
-    counted, sale = F.col("is_counted"), F.col("is_counted") & F.col("is_sale")
-    product_keys = F.col("sku").isNotNull() & F.col("item_name").isNotNull() & F.col("category").isNotNull()
-    known_channel = F.col("channel_name").isNotNull()
-
-    def s(cond, c):
-        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("decimal(38,8)")
-
-    totals = m.agg(
-        s(sale, F.col("line_gmv")).alias("gross_gmv"),
-        s(sale, F.col("quantity")).alias("units_sold"),
-        s(sale & product_keys, F.col("line_gmv")).alias("product_gmv"),
-        s(sale & F.col("order_id").isNotNull(), F.col("line_gmv")).alias("promotion_gmv"),
-        s(counted, F.col("line_commission")).alias("commission_paid"),
-        s(counted & known_channel, F.col("line_commission")).alias("channel_commission"),
-        s(counted, F.col("line_net_revenue")).alias("net_revenue"),
-        s(counted & known_channel, F.col("line_net_revenue")).alias("channel_net_revenue"),
-        s(counted, F.col("line_contribution_margin")).alias("contribution_margin"),
-        s(counted & known_channel, F.col("line_contribution_margin")).alias("channel_margin"),
-        (s(counted, F.col("line_gross_profit")) - s(counted, F.col("line_commission"))).alias("profit_less_commission"),
-        F.count(F.lit(1)).cast("decimal(38,8)").alias("master_rows"),
-        F.count_distinct("order_item_id").cast("decimal(38,8)").alias("clean_rows"),
-    )
-    months = (
-        m.where(counted & F.col("year_month").isNotNull())
-        .groupBy("year_month")
-        .agg(
-            F.sum(F.when(F.col("is_sale"), F.col("line_gmv"))).alias("g"),
-            F.sum(F.when(F.col("is_sale"), F.col("quantity"))).alias("u"),
-            F.count_if(F.col("is_sale")).alias("n"),
-        )
-        .where("n > 0")
-        .agg(
-            F.coalesce(F.sum("g"), F.lit(0)).cast("decimal(38,8)").alias("monthly_gmv"),
-            F.coalesce(F.sum("u"), F.lit(0)).cast("decimal(38,8)").alias("monthly_units"),
-        )
-    )
-    checks = [
-        ("gmv_monthly", "gross_gmv", "monthly_gmv"),
-        ("gmv_product", "gross_gmv", "product_gmv"),
-        ("gmv_promotion", "gross_gmv", "promotion_gmv"),
-        ("units_monthly", "units_sold", "monthly_units"),
-        ("commission_channel", "commission_paid", "channel_commission"),
-        ("net_revenue_channel", "net_revenue", "channel_net_revenue"),
-        ("margin_channel", "contribution_margin", "channel_margin"),
-        ("margin_identity", "contribution_margin", "profit_less_commission"),
-        ("master_rows", "master_rows", "clean_rows"),
-    ]
-
-    def sides(df: DataFrame) -> DataFrame:
-        present = set(df.columns)
-        pairs = [
-            F.struct(F.lit(check).alias("check"), F.lit(side).alias("side"), F.col(col).alias("v"))
-            for check, left, right in checks
-            for side, col in (("left", left), ("right", right))
-            if col in present
-        ]
-        return df.select(F.inline(F.array(*pairs)))
-
-    stacked = sides(totals).unionByName(sides(months))
-    folded = stacked.groupBy("check").agg(
-        F.sum(F.when(F.col("side") == "left", F.col("v"))).alias("l"),
-        F.sum(F.when(F.col("side") == "right", F.col("v"))).alias("r"),
-    )
+    stacked = None
+    for name, df in sums.items():
+        used = [(check, side, x.split(".")[1]) for check, *both in CHECKS for side, x in zip(("left", "right"), both, strict=True) if x.startswith(f"{name}.")]
+        added = df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,8)").alias(c) for c in sorted({c for _, _, c in used})])
+        rows = added.select(F.inline(F.array(*[F.struct(F.lit(check).alias("check"), F.lit(side).alias("side"), F.col(c).alias("v")) for check, side, c in used])))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    folded = stacked.groupBy("check").agg(*[F.sum(F.when(F.col("side") == side, F.col("v"))).alias(side) for side in ("left", "right")])
     return folded.select(
         "check",
-        F.bround("l", 2).cast("decimal(38,2)").alias("left_value"),
-        F.bround("r", 2).cast("decimal(38,2)").alias("right_value"),
-        (F.col("l") == F.col("r")).alias("holds"),
+        F.bround("left", 2).cast("decimal(38,2)").alias("left_value"),
+        F.bround("right", 2).cast("decimal(38,2)").alias("right_value"),
+        (F.col("left") == F.col("right")).alias("holds"),
     )
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Identities between the reports and the layers, each with both sides and whether it holds.
+
+    Dirty dimensions or null keys may break an identity; the job reports it.
+    """
+    return reconcile(unrounded_reports(materialised_master(spark, folder)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.operators import baskets, clean, compare, lineage, master, publish, reports
 from salesdeck.plans.months import UNDATED, MonthlyLayer
-from salesdeck.plans.reporting import store_layers, write_report_tables
+from salesdeck.plans.reporting import reconcile, store_layers, unrounded_reports, write_report_tables
 from salesdeck.sources.runs import StoredRuns
 from tests.fixtures import example_tables
 
@@ -128,3 +128,12 @@ def test_quantiles_keep_their_error_bound_in_months_and_years(spark):
         for name, p in baskets.QUANTILES.items():
             assert r[name] in seen
             assert sum(v < r[name] for v in seen) <= (p + 0.01) * len(seen) and sum(v <= r[name] for v in seen) >= (p - 0.01) * len(seen)
+
+
+def test_a_broken_report_fails_its_checks(layers):
+    *_, m = layers
+    sums = unrounded_reports(m)
+    good = {r.check: r.holds for r in reconcile(sums).collect()}
+    assert len(good) == 9 and good["gmv_product"] and good["margin_identity"] and not good["master_rows"]
+    broken = sums["product_performance"].where("sku != 'P1'")
+    assert {r.check for r in reconcile(sums | {"product_performance": broken}).collect() if good[r.check] and not r.holds} == {"gmv_product"}
