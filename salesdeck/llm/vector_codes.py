@@ -56,8 +56,7 @@ def _nearest(codebooks: list[np.ndarray]) -> Column:
             distance = distance + (product if all(i < book.shape[1] for book in codebooks) else F.coalesce(product, F.lit(0)))
         return distance
 
-    best = F.array_min(F.transform(F.get(books, F.col("position")), lambda c, i: F.struct(relative(c).alias("error"), i.alias("entry"))))
-    return best
+    return F.array_min(F.transform(F.get(books, F.col("position")), lambda c, i: F.struct(relative(c).alias("error"), i.alias("entry"))))
 
 
 def _square(part: Column) -> Column:
