@@ -46,8 +46,8 @@ class Rollup:
 
     ``measures`` are (name, expression, merge) with merge ``sum``, ``min`` or ``max``:
     partial results of any split of the lines merge to the same totals. ``distinct``
-    are (name, column) exact distinct counts; incrementally they are kept as the set
-    of (keys, value) pairs already seen. ``keep`` filters merged groups and
+    are (name, column) exact distinct counts; incrementally they grow by the (keys,
+    value) pairs not seen before. ``keep`` filters merged groups and
     ``finish`` rounds and derives the published columns.
     """
 
@@ -81,18 +81,24 @@ class Rollup:
         rows = self.population(lines).where(F.col(column).isNotNull())
         return rows.select(*self.keys, F.col(column).alias("value")).distinct()
 
-    def merge(self, partials: DataFrame, pairs: dict[str, DataFrame]) -> DataFrame:
-        """The published report from stacked partial results and the seen pairs."""
-        names = [n for n, _ in self.distinct]
-        stacked = partials.select(*self.keys, *[m for m, _, _ in self.measures], *[F.lit(None).cast("long").alias(n) for n in names])
-        for n in names:
-            counts = pairs[n].groupBy(*self.keys).agg(F.count(F.lit(1)).alias(n))
-            filler = [F.lit(None).cast(partials.schema[m].dataType).alias(m) for m, _, _ in self.measures]
-            other = [F.lit(None).cast("long").alias(o) for o in names if o != n]
-            stacked = stacked.unionByName(counts.select(*self.keys, *filler, F.col(n), *other))
-        aggs = [MERGES[m](F.col(name)).alias(name) for name, _, m in self.measures]
-        aggs += [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]
-        return self._done(stacked.groupBy(*self.keys).agg(*aggs))
+    def add_lines(self, totals: DataFrame | None, lines: DataFrame, new_pairs: dict[str, DataFrame]) -> DataFrame:
+        """Unrounded running totals, one row per group: ``totals`` so far (None at first) plus ``lines``.
+
+        ``new_pairs`` hold, for each distinct count, the pairs that no earlier line had.
+        """
+        stacked = part = self.partial(lines)
+        for name, _ in self.distinct:
+            counts = new_pairs[name].groupBy(*self.keys).agg(F.count(F.lit(1)).alias(name))
+            stacked = stacked.unionByName(counts, allowMissingColumns=True)
+        if totals is not None:
+            stacked = stacked.unionByName(totals, allowMissingColumns=True)
+        aggs = [MERGES[m](F.col(name)).cast(part.schema[name].dataType).alias(name) for name, _, m in self.measures]
+        aggs += [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in self.distinct]
+        return stacked.groupBy(*self.keys).agg(*aggs)
+
+    def publish(self, totals: DataFrame) -> DataFrame:
+        """The published report from running totals."""
+        return self._done(totals)
 
     def _done(self, merged: DataFrame) -> DataFrame:
         if self.keep is not None:

@@ -3,7 +3,7 @@
 The order export (and, where needed, the voucher export) arrives as a Structured
 Streaming source. Each micro-batch is processed with ``foreachBatch``: the batch's
 new lines are merged into tables kept in a shared folder, and the published results
-are rebuilt from mergeable partial aggregates. Every write of a batch goes to its
+are built from running totals. Every write of a batch goes to its
 own attempt folder and becomes visible only through a commit marker, so a batch
 replayed after a restart is either skipped (already committed) or redone cleanly.
 """

@@ -2,18 +2,18 @@
 
 Per micro-batch (``foreachBatch``):
 
-1. **Clean lines.** Before the batch reaches ``foreachBatch``, a stateful operator
-   keyed by ``order_item_id`` (``applyInPandasWithState``, state in Spark's state
-   store) passes on only the first arrival of each id: the row with the smallest
-   ``export_row`` among an id's rows in the batch where it first appears. Each id is
-   emitted once and never retracted; the state survives restarts with the checkpoint.
-2. **Reports.** Each report is a ``Rollup``: the new lines' partial sums are stored
-   per batch, exact distinct counts keep the (keys, value) pairs seen so far, and the
-   published rows are re-merged from these small tables. A late line simply adds to
-   its own month, channel or product; nothing is dropped for age.
+1. **Clean lines.** The stream is united with its own de-duplicated line ids (one source,
+   read once), so a batch brings its rows and the ids never seen before; Spark's state
+   store holds one entry per id. A new id's line is its row with the smallest
+   ``export_row`` in that batch. Each id is emitted once and never retracted; the state
+   survives restarts with the checkpoint.
+2. **Reports.** Each report is a ``Rollup`` with running totals: the last batch's totals
+   plus the new lines give the next ones. Exact distinct counts grow by the (keys, value)
+   pairs not seen before. A late line simply adds to its own month, channel or product;
+   nothing is dropped for age.
 3. **Vouchers.** Redemptions and canceled orders are stored as they arrive; a
    redemption turns orphan when its order's canceled line arrives, in either order.
-4. **Quality counters** are mergeable partial counts.
+4. **Quality counters** are running totals too.
 
 Everything a batch writes becomes visible only when the batch commits (see
 ``BatchTables``), so a restart neither loses nor repeats lines.
@@ -25,11 +25,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesdeck.operators.clean import clean_columns
+from salesdeck.operators.clean import clean_columns, dedupe_order_items
 from salesdeck.operators.master import master_lines_without_voucher
 from salesdeck.operators.quality import COUNTERS
 from salesdeck.operators.reports import CHANNEL, KPI, MONTHLY, PRODUCT, Rollup
@@ -64,12 +62,18 @@ def tagged(df: DataFrame, kind: str) -> DataFrame:
 
 
 def combined_stream(orders: DataFrame, vouchers: DataFrame | None = None) -> DataFrame:
-    """Both exports as one stream: order rows with their first arrivals marked, and
-    voucher rows (always marked), so one query sees both in order."""
-    out = first_arrivals(tagged(orders, "order"))
-    if vouchers is not None:
-        out = out.unionByName(tagged(vouchers, "voucher").withColumn("_first", F.lit(True)))
-    return out
+    """Order rows, the line ids that appear for the first time and voucher rows as one stream,
+    so that a batch holds all three."""
+    new_ids = orders.select("order_item_id").dropDuplicates()
+    out = tagged(orders, "order").unionByName(tagged(new_ids, "new_id"))
+    return out if vouchers is None else out.unionByName(tagged(vouchers, "voucher"))
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The order rows of a batch of ``combined_stream`` that are the first of their line id."""
+    rows = dedupe_order_items(batch.where("_kind = 'order'").select(ORDER_COLUMNS)).alias("o")
+    new_ids = batch.where("_kind = 'new_id'").select("order_item_id").alias("n")
+    return rows.join(new_ids, F.col("o.order_item_id").eqNullSafe(F.col("n.order_item_id")), "left_semi")
 
 
 class OrderStreamJob:
@@ -96,42 +100,41 @@ class OrderStreamJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the kept tables and commit it."""
-        t = self.tables
-        attempt = t.begin(batch_id)
+        attempt = self.tables.begin(batch_id)
         if attempt is None:
             return
-        pending = (batch_id, attempt)
-        orders = batch.where(F.col("_kind") == "order").select(*ORDER_COLUMNS, "_first")
+        # Several tables are written from the batch; without this each would step through the state again.
+        batch.persist()
+        try:
+            self._merge(batch, batch_id, attempt)
+        finally:
+            batch.unpersist()
 
-        # The stateful step upstream marked each id's first arrival across all batches.
-        firsts = orders.where(F.col("_first")).select(ORDER_COLUMNS)
-        new_lines = t.write("clean", batch_id, attempt, clean_columns(firsts, self.catalog, self.exclusions))
+    def _merge(self, batch: DataFrame, batch_id: int, attempt: str) -> None:
+        t, pending = self.tables, (batch_id, attempt)
+        new_lines = t.write("clean", batch_id, attempt, clean_columns(first_arrivals(batch), self.catalog, self.exclusions))
 
         if self.reports:
             master = master_lines_without_voucher(new_lines, self.catalog, self.channels)
             for name in self.reports:
-                self._update_rollup(name, STREAM_ROLLUPS[name], master, batch_id, attempt, pending)
+                self._update_rollup(name, STREAM_ROLLUPS[name], master, batch_id, attempt)
 
         orphaned = None
         if self.vouchers:
             orphaned = self._update_vouchers(batch, new_lines, batch_id, attempt, pending)
         if self.quality:
-            self._update_quality(orders, new_lines, orphaned, batch_id, attempt, pending)
+            self._update_quality(batch.where("_kind = 'order'"), new_lines, orphaned, batch_id, attempt)
         t.commit(batch_id, attempt)
 
-    def _update_rollup(self, name, rollup: Rollup, master, batch_id, attempt, pending) -> None:
+    def _update_rollup(self, name, rollup: Rollup, master, batch_id, attempt) -> None:
         t = self.tables
-        partial = rollup.partial(master)
-        t.write(f"{name}__partial", batch_id, attempt, partial)
-        pairs = {}
+        new_pairs = {}
         for d, _ in rollup.distinct:
-            table = f"{name}__{d}"
-            fresh = rollup.pairs(master, d)
-            seen = t.read(table, fresh.schema)
-            t.write(table, batch_id, attempt, fresh.join(seen, [*rollup.keys, "value"], "left_anti"))
-            pairs[d] = t.read(table, fresh.schema, pending)
-        merged = rollup.merge(t.read(f"{name}__partial", partial.schema, pending), pairs)
-        t.write(name, batch_id, attempt, merged)
+            pairs = rollup.pairs(master, d)
+            seen = t.read(f"{name}__{d}", pairs.schema)
+            new_pairs[d] = t.write(f"{name}__{d}", batch_id, attempt, pairs.join(seen, [*rollup.keys, "value"], "left_anti"))
+        totals = rollup.add_lines(t.latest(f"{name}__totals"), master, new_pairs)
+        t.write(name, batch_id, attempt, rollup.publish(t.write(f"{name}__totals", batch_id, attempt, totals)))
 
     def _update_vouchers(self, batch, new_lines, batch_id, attempt, pending) -> DataFrame:
         t = self.tables
@@ -152,7 +155,7 @@ class OrderStreamJob:
         )
         return t.write("orphaned", batch_id, attempt, orphaned)
 
-    def _update_quality(self, orders, new_lines, orphaned, batch_id, attempt, pending) -> None:
+    def _update_quality(self, orders, new_lines, orphaned, batch_id, attempt) -> None:
         t = self.tables
         raw = orders.select(F.lit("raw").alias("_src"))
         lines = new_lines.select(
@@ -174,55 +177,15 @@ class OrderStreamJob:
             F.count_if(F.col("is_reversal")).alias("reversal_rows"),
             F.count_if(src == "orphan").alias("orphan_vouchers"),
         )
-        t.write("data_quality__partial", batch_id, attempt, counts)
-        sums = t.read("data_quality__partial", counts.schema, pending).agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _QUALITY_PARTS]
-        )
+        before = t.latest("data_quality__totals")
+        both = counts if before is None else counts.unionByName(before)
+        sums = t.write("data_quality__totals", batch_id, attempt, both.agg(*[F.sum(c).alias(c) for c in _QUALITY_PARTS]))
         dq = sums.withColumn("duplicates_dropped", F.col("raw_order_rows") - F.col("clean_rows")).select(
             *[F.col(c).cast("bigint") for c in COUNTERS]
         )
         t.write("data_quality", batch_id, attempt, dq)
 
 
-_STREAM_SCHEMA = T.StructType(
-    [T.StructField("_kind", T.StringType())]
-    + [T.StructField(c, _TYPES[c]) for c in _ALL_COLUMNS]
-    + [T.StructField("_first", T.BooleanType())]
-)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Mark the first arrival of every order line id across the whole stream.
-
-    The per-key function is defined here rather than at module level so that it is
-    shipped to the Python workers by value and needs no installed package there.
-    """
-
-    def first_arrival(key: tuple, batches, state: GroupState):
-        # Per id and micro-batch: only the row with the smallest export_row of the
-        # batch in which an id first appears is marked; later copies stay unmarked
-        # but still count as raw rows.
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        first = pd.Series(False, index=rows.index)
-        if not state.exists:
-            state.update((True,))
-            first[rows["export_row"].idxmin()] = True
-        yield rows.assign(_first=first)
-
-    return stream.groupBy("order_item_id").applyInPandasWithState(
-        first_arrival,
-        outputStructType=_STREAM_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 def start_order_stream(
     job: OrderStreamJob, orders: DataFrame, vouchers: DataFrame | None = None, available_now: bool = False
 ) -> StreamingQuery:

@@ -63,12 +63,11 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def latest(self, name: str, schema: T.StructType) -> DataFrame:
-        """The part of ``name`` from the newest committed batch that wrote one."""
+    def latest(self, name: str) -> DataFrame | None:
+        """The part of ``name`` from the newest committed batch, or None before the first one."""
         if not self.committed():
-            return self.spark.createDataFrame([], schema)
-        b, a = max(self.committed().items())
-        return self.spark.read.schema(schema).parquet(self._path(name, b, a))
+            return None
+        return self.spark.read.parquet(self._path(name, *max(self.committed().items())))
 
     def commit(self, batch_id: int, attempt: str) -> None:
         marker = self.spark.createDataFrame([(f"{batch_id} {attempt}",)], "value string")

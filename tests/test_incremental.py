@@ -15,6 +15,7 @@ from salesdeck.operators import clean, master, quality, reports, vouchers
 from salesdeck.plans.upsert import merge_export_batch, read_clean_layer
 from salesdeck.schemas import ORDER_EXPORT, VOUCHER_USAGE
 from salesdeck.streaming import OrderStreamJob, read_result, start_order_stream
+from salesdeck.streaming.incremental import combined_stream
 from tests.fixtures import example_tables
 
 
@@ -83,6 +84,15 @@ def test_stream_equals_batch_after_restart(spark, tables, batch_results, layout)
         assert multiset(read_result(spark, f"{work}/state", name)) == multiset(batch_results[name]), name
 
 
+def test_order_stream_has_no_python_step(spark, tmp_path):
+    tables = {"orders": ORDER_EXPORT, "vouchers": VOUCHER_USAGE}
+    for name in tables:
+        (tmp_path / name).mkdir()
+    feeds = [spark.readStream.schema(s).parquet(str(tmp_path / name)) for name, s in tables.items()]
+    plan = combined_stream(*feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Deduplicate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_batch_merge_resumes_without_doubling(spark, tables, batch_results):
     root = tempfile.mkdtemp(prefix="merge-test-")
     t = tables
