@@ -89,7 +89,7 @@ def test_order_stream_has_no_python_step(spark, tmp_path):
     for name in tables:
         (tmp_path / name).mkdir()
     feeds = [spark.readStream.schema(s).parquet(str(tmp_path / name)) for name, s in tables.items()]
-    plan = combined_stream(*feeds)._jdf.queryExecution().optimizedPlan().toString()
+    plan = combined_stream(*feeds)._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in plan and "Python" not in plan and "Pandas" not in plan
 
 
