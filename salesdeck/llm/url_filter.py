@@ -4,11 +4,16 @@ The first filter of the cascade encodes the listed hosts, the second the hosts o
 that the first one wrongly reports, the third the listed hosts that the second one wrongly
 reports, and so on until a filter makes no mistake. Over the hosts it was built for, all of
 the corpus, the cascade is exact, and a page is judged from its own row without a join.
+
+The hosts are dealt by hash into as many cascades as it takes for each to stay small. The
+pages of each are judged in a pass of their own, so no task ever holds more than one cascade.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +23,8 @@ from salesdeck.llm.common import stored
 
 BITS_PER_KEY = 12
 HASHES = 6
-# The filters go to every executor; a longer list is matched with a join instead.
-MAX_FILTER_BYTES = 64 << 20
+# Expected size of one cascade, which goes to every task that judges pages by it.
+CASCADE_BYTES = 8 << 20
 # Parts of host names that stand for adult, gambling, drug-selling, spam and advertising sites.
 BLOCKED_WORDS = "adult porn sex xxx casino poker bet bets betting pills pharma viagra spam ads adserver track tracker".split()
 
@@ -48,21 +53,22 @@ def compile_rules(rules: list[Rule], host: Column, path: Column) -> Column:
     return chosen
 
 
+def cascades_needed(n_listed: int, n_others: int) -> int:
+    """How many cascades keep each at about ``CASCADE_BYTES``, counting the errors that further levels encode."""
+    errors = (1 - math.exp(-HASHES / BITS_PER_KEY)) ** HASHES
+    encoded = (n_listed + errors * n_others) / (1 - errors)
+    return max(1, math.ceil(encoded * BITS_PER_KEY / 8 / CASCADE_BYTES))
+
+
 class BloomCascade:
     """Exact membership of the hosts ``keys`` (key: string, unique; listed: boolean)."""
 
     def __init__(self, keys: DataFrame):
-        self.keys = stored(keys, "url-keys")
         self.filters: list[tuple[DataFrame, int]] = []
-        inside, outside = self.keys.where("listed").select("key"), self.keys.where("not listed").select("key")
-        size, used = inside.count(), 0
-        self.fits = True
+        inside, outside = keys.where("listed").select("key"), keys.where("not listed").select("key")
+        size = inside.count()
         while size:
             n_words = -(-size * BITS_PER_KEY // WORD)
-            used += n_words * WORD // 8
-            if used > MAX_FILTER_BYTES:
-                self.fits = False
-                break
             level = len(self.filters)
             places = inside.select(F.explode(F.array(*self._places(F.col("key"), level, n_words))).alias("place"))
             self.filters.append((stored(bit_set(places, n_words), "url-filter"), n_words))
@@ -96,19 +102,25 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame, id_col: s
     A rule fits its host and all subdomains if the path starts with the rule's; the longest
     wins. Pages that no rule fits are blocked when their host is in ``listed`` (host: string)
     and allowed otherwise. Repeated pages are judged each; null hosts in the list are ignored.
+    An empty table gives an empty result.
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    keys = (
+    keys = stored(
         parts.select(F.col("host").alias("key"), F.lit(False).alias("listed"))
         .unionByName(listed.where("host is not null").select(F.col("host").alias("key"), F.lit(True).alias("listed")))
-        .groupBy("key").agg(F.max("listed").alias("listed"))
+        .groupBy("key").agg(F.max("listed").alias("listed")),
+        "url-keys",
     )
-    cascade = BloomCascade(keys)
-    if cascade.fits:
-        judged = parts.withColumn("listed", cascade.contains(F.col("host")))
-    else:
-        judged = parts.join(cascade.keys.withColumnRenamed("key", "host"), "host")
+    size = keys.agg(F.count_if("listed").alias("listed"), F.count_if(~F.col("listed")).alias("others")).first()
+    n = cascades_needed(size["listed"], size["others"])
+    passes = []
+    for i in range(n):
+        dealt = lambda host, i=i: F.pmod(F.xxhash64(F.lit("cascade"), host), F.lit(n)) == i
+        cascade = BloomCascade(keys.where(dealt("key")) if n > 1 else keys)
+        mine = parts.where(dealt("host")) if n > 1 else parts
+        passes.append(mine.withColumn("listed", cascade.contains(F.col("host"))))
+    judged = reduce(DataFrame.unionByName, passes)
     chosen = compile_rules(rules, F.col("host"), F.col("path"))
     judged = judged.withColumn("chosen", chosen)
     verdict = F.coalesce("chosen.verdict", F.when(F.col("listed"), "block").otherwise("allow"))

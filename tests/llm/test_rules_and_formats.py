@@ -62,13 +62,14 @@ def test_url_verdicts(spark):
     assert none.count() == 0
 
 
-@pytest.mark.parametrize("limit", [64 << 20, 0])
-def test_url_list_membership_is_exact(spark, monkeypatch, limit):
-    """Few bits for each key, so that many levels are needed; without room for filters a join decides."""
-    monkeypatch.setattr(url_filter, "MAX_FILTER_BYTES", limit)
+@pytest.mark.parametrize(("limit", "cascades"), [(8 << 20, 1), (400, 2)])
+def test_url_list_membership_is_exact(spark, monkeypatch, limit, cascades):
+    """Few bits for each key, so that many levels are needed; with little room for each cascade there are several."""
+    monkeypatch.setattr(url_filter, "CASCADE_BYTES", limit)
     monkeypatch.setattr(url_filter, "BITS_PER_KEY", 3)
     pages = spark.range(4000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h"), F.col("id") % 2000, F.lit(".net/")).alias("url"))
     listed = spark.range(0, 2500, 7).select(F.concat(F.lit("h"), "id", F.lit(".net")).alias("host"))
+    assert url_filter.cascades_needed(358, 1713) == cascades
     rows = url_filter.judge_urls(pages, [], listed).collect()
     assert len(rows) == 4000
     assert all((r.verdict == "block") == (r.page_id % 2000 % 7 == 0) for r in rows)
