@@ -1,8 +1,10 @@
-"""A small causal self-attention language model in numpy.
+"""A small causal self-attention language model over subword ids in numpy.
 
-Subword ids fall into classes: the most frequent ids have one each, the rest share classes of
-about equal weight. The next class is predicted from corpus bigram counts plus what one
-attention layer adds from the context; an id's share of its class comes from corpus counts.
+Every id of the context has an embedding of its own, the sum of three: of its class, its high
+and its low byte. The next id is predicted in three steps: one of 32 groups of classes, one of
+the group's 16 classes, and the id's share of its class. The first two start from corpus bigram
+counts, to which one attention layer adds what it takes from the context; the share comes from
+corpus counts. The most frequent ids have a class each, the rest share classes of about equal weight.
 """
 
 from __future__ import annotations
@@ -13,11 +15,15 @@ import numpy as np
 
 SINGLES, SHARED = 448, 64
 CLASSES = SINGLES + SHARED
-START = CLASSES  # what stands before the first token
+IN_GROUP = 16
+GROUPS = CLASSES // IN_GROUP
+IDS = 1 << 16
+START = IDS - 1  # the id before the first token; its class is CLASSES
 WINDOW, FRESH, WIDTH = 64, 48, 16
 SHAPES = {
-    "embed": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
-    "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES),
+    "class": (CLASSES + 1, WIDTH), "high": (256, WIDTH), "low": (256, WIDTH), "place": (WINDOW, WIDTH),
+    "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+    "group": (WIDTH, GROUPS), "member": (GROUPS, WIDTH, IN_GROUP),
 }
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
@@ -35,18 +41,32 @@ def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of_id, np.log10(weight / np.maximum(total[of_id], 1e-9))
 
 
-def bigram_logits(pairs: np.ndarray) -> np.ndarray:
-    """Smoothed log probability of the next class (columns) after each class or the start (rows)."""
+@dataclass(frozen=True)
+class Counts:
+    """What corpus counts say about the next class."""
+
+    of_id: np.ndarray  # class of every id
+    groups: np.ndarray  # log probability of each group after each class
+    members: np.ndarray  # log probability of each class within its group after each class
+
+
+def counts_of(of_id: np.ndarray, pairs: np.ndarray) -> Counts:
+    """From the classes of the ids and how often each class (columns) follows each class or the start (rows)."""
     base = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
     strength = 20.0
-    return np.log((pairs + strength * base) / (pairs.sum(axis=1, keepdims=True) + strength)).astype(np.float32)
+    p = (pairs + strength * base) / (pairs.sum(axis=1, keepdims=True) + strength)
+    p = p.reshape(-1, GROUPS, IN_GROUP)
+    groups = p.sum(axis=2)
+    classes = np.full(IDS, CLASSES, np.int32)
+    classes[: len(of_id)] = of_id
+    return Counts(classes, np.log(groups).astype(np.float32), np.log(p / groups[:, :, None]).astype(np.float32))
 
 
 def first_weights() -> np.ndarray:
     """Random weights with no say in the prediction yet."""
     rng = np.random.default_rng(1)
     parts = {n: rng.normal(0, 0.3, s).astype(np.float32) for n, s in SHAPES.items()}
-    parts["out"][:] = 0
+    parts["group"][:] = parts["member"][:] = 0
     return np.concatenate([p.ravel() for p in parts.values()])
 
 
@@ -69,7 +89,7 @@ class Windows:
 
 
 def windows(texts: list[np.ndarray]) -> Windows:
-    """Windows over the class sequences ``texts``, none of them empty."""
+    """Windows over the id sequences ``texts``, none of them empty."""
     sizes = np.array([len(t) for t in texts])
     flat = np.concatenate([x for t in texts for x in ([START], t)]).astype(np.int32)
     first = np.cumsum(sizes + 1) - sizes - 1
@@ -84,8 +104,8 @@ def windows(texts: list[np.ndarray]) -> Windows:
     return Windows(np.where(inside, flat[at], 0), np.where(inside, flat[at + 1], 0), fresh, at - text[:, None])
 
 
-def _attend(w: dict[str, np.ndarray], inputs: np.ndarray):
-    x = w["embed"][inputs] + w["place"]
+def _attend(w: dict[str, np.ndarray], counts: Counts, inputs: np.ndarray):
+    x = w["class"][counts.of_id[inputs]] + w["high"][inputs >> 8] + w["low"][inputs & 255] + w["place"]
     q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
     a = q @ k.transpose(0, 2, 1)
     a *= WIDTH**-0.5
@@ -96,36 +116,58 @@ def _attend(w: dict[str, np.ndarray], inputs: np.ndarray):
     return x, q, k, v, a, a @ v
 
 
-def log10_of_classes(weights: np.ndarray, bigrams: np.ndarray, batch: Windows, rows: int = 48) -> np.ndarray:
+def _log_softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(axis=1, keepdims=True)
+    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x
+
+
+def _predict(w: dict[str, np.ndarray], counts: Counts, z: np.ndarray, before: np.ndarray, targets: np.ndarray):
+    """Log probabilities of all groups and of the classes in each target's group, and the target's place in both."""
+    last = counts.of_id[before]
+    group, member = np.divmod(counts.of_id[targets], IN_GROUP)
+    groups = _log_softmax(counts.groups[last] + z @ w["group"])
+    members = _log_softmax(counts.members[last, group] + (z[:, None] @ w["member"][group])[:, 0])
+    row = np.arange(len(z))
+    return groups, members, (row, group), (row, member)
+
+
+def log10_of_classes(weights: np.ndarray, counts: Counts, batch: Windows, rows: int = 48) -> np.ndarray:
     """log10 probability of every token's class, in the order of the tokens."""
     w, result = _parts(weights), np.zeros(int(batch.fresh.sum()), np.float64)
     for i in range(0, len(batch.inputs), rows):
         part = batch[i : i + rows]
-        z = _attend(w, part.inputs)[5][part.fresh]
-        logits = bigrams[part.inputs[part.fresh]]
-        logits += z @ w["out"]
-        own = logits[np.arange(len(z)), part.targets[part.fresh]].astype(np.float64)
-        np.exp(logits, out=logits)
-        result[part.at[part.fresh]] = (own - np.log(logits.sum(axis=1))) / np.log(10)
+        seen = part.fresh
+        z = _attend(w, counts, part.inputs)[5][seen]
+        groups, members, group, member = _predict(w, counts, z, part.inputs[seen], part.targets[seen])
+        result[part.at[seen]] = (groups[group].astype(np.float64) + members[member]) / np.log(10)
     return result
 
 
-def gradient(weights: np.ndarray, bigrams: np.ndarray, batch: Windows) -> tuple[float, np.ndarray]:
-    """Mean negative log likelihood of the fresh tokens and its gradient."""
+def _summed(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sums of ``rows`` by their place ``at`` among ``size``."""
+    cells = at[:, None] * WIDTH + np.arange(WIDTH)
+    return np.bincount(cells.ravel(), rows.ravel(), size * WIDTH).reshape(size, WIDTH)
+
+
+def gradient(weights: np.ndarray, counts: Counts, batch: Windows) -> tuple[float, np.ndarray]:
+    """Mean negative log likelihood of the fresh tokens' classes and its gradient."""
     w = _parts(weights)
-    x, q, k, v, a, z = _attend(w, batch.inputs)
+    x, q, k, v, a, z = _attend(w, counts, batch.inputs)
     seen = batch.fresh
-    logits = bigrams[batch.inputs[seen]] + z[seen] @ w["out"]
-    logits -= logits.max(axis=1, keepdims=True)
-    p = np.exp(logits)
-    p /= p.sum(axis=1, keepdims=True)
-    own = (np.arange(len(p)), batch.targets[seen])
-    loss = -float(np.log(p[own] + 1e-30).mean())
-    p[own] -= 1
-    p /= len(p)
-    g = {"out": z[seen].T @ p}
+    fresh = z[seen]
+    groups, members, group, member = _predict(w, counts, fresh, batch.inputs[seen], batch.targets[seen])
+    loss = -float((groups[group] + members[member]).mean())
+    # From here on both hold the gradient of their logits.
+    for p, own in ((groups, group), (members, member)):
+        np.exp(p, out=p)
+        p[own] -= 1
+        p /= len(p)
+    spread = np.zeros((len(fresh), GROUPS, IN_GROUP), members.dtype)
+    spread[group] = members
+    g = {"group": fresh.T @ groups, "member": (fresh.T @ spread.reshape(len(fresh), -1)).reshape(WIDTH, GROUPS, IN_GROUP).transpose(1, 0, 2)}
     dz = np.zeros_like(z)
-    dz[seen] = p @ w["out"].T
+    dz[seen] = groups @ w["group"].T + (w["member"][group[1]] @ members[:, :, None])[:, :, 0]
     da = dz @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * WIDTH**-0.5
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
@@ -134,22 +176,23 @@ def gradient(weights: np.ndarray, bigrams: np.ndarray, batch: Windows) -> tuple[
         g[name] = flat.T @ d.reshape(-1, WIDTH)
     dx = dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
     g["place"] = dx.sum(axis=0)
-    flat, own = dx.reshape(-1, WIDTH), batch.inputs.ravel()
-    g["embed"] = np.stack([np.bincount(own, flat[:, j], CLASSES + 1) for j in range(WIDTH)], axis=1)
-    return loss, np.concatenate([g[n].ravel() for n in SHAPES])
+    flat, ids = dx.reshape(-1, WIDTH), batch.inputs.ravel()
+    for name, at in (("class", counts.of_id[ids]), ("high", ids >> 8), ("low", ids & 255)):
+        g[name] = _summed(at, flat, SHAPES[name][0])
+    return loss, np.concatenate([g[n].ravel() for n in SHAPES]).astype(weights.dtype)
 
 
 class Trainer:
     """Adam steps over batches of windows."""
 
-    def __init__(self, weights: np.ndarray, bigrams: np.ndarray, rate: float = 0.01):
-        self.weights, self.bigrams, self.rate = weights.copy(), bigrams, rate
+    def __init__(self, weights: np.ndarray, counts: Counts, rate: float = 0.01):
+        self.weights, self.counts, self.rate = weights.copy(), counts, rate
         self.mean, self.square, self.steps, self.seen = np.zeros_like(weights), np.zeros_like(weights), 0, 0
 
     def learn(self, batch: Windows, rows: int = 16) -> None:
         for i in range(0, len(batch.inputs), rows):
             part = batch[i : i + rows]
-            _, g = gradient(self.weights, self.bigrams, part)
+            _, g = gradient(self.weights, self.counts, part)
             self.steps += 1
             self.seen += int(part.fresh.sum())
             self.mean += 0.1 * (g - self.mean)

@@ -61,13 +61,13 @@ def _counted(rows: DataFrame, size: int, values: Callable[[list[np.ndarray]], np
     return total
 
 
-def _trained(rows: DataFrame, weights: np.ndarray, bigrams: np.ndarray, of_id: np.ndarray, turn: int) -> np.ndarray:
+def _trained(rows: DataFrame, weights: np.ndarray, counts: attention.Counts, turn: int) -> np.ndarray:
     """The average of the weights that the tasks reach from ``weights``, by the tokens each has seen."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, passed = attention.Trainer(weights, bigrams), 0
+        trainer, passed = attention.Trainer(weights, counts), 0
         for batch in small_batches(batches):
-            all_windows = attention.windows([of_id[x] for x in _id_arrays(batch)])
+            all_windows = attention.windows(_id_arrays(batch))
             number = passed + np.arange(len(all_windows.inputs))
             passed += len(number)
             chosen = np.flatnonzero(number % ROUNDS == turn)
@@ -93,19 +93,19 @@ def attention_scores(docs: DataFrame, tokenizer_file: str, vocabulary: int = 49_
     of_id, share = attention.classes_of(_counted(known, vocabulary, np.concatenate))
 
     def neighbours(texts: list[np.ndarray]) -> np.ndarray:
-        each = [np.concatenate([[attention.START], of_id[t]]) for t in texts]
+        each = [np.concatenate([[attention.CLASSES], of_id[t]]) for t in texts]
         return np.concatenate([e[:-1] * attention.CLASSES + e[1:] for e in each])
 
     n = (attention.CLASSES + 1) * attention.CLASSES
-    bigrams = attention.bigram_logits(_counted(known, n, neighbours).reshape(-1, attention.CLASSES))
+    counts = attention.counts_of(of_id, _counted(known, n, neighbours).reshape(-1, attention.CLASSES))
     weights = attention.first_weights()
     for turn in range(ROUNDS):
-        weights = _trained(known, weights, bigrams, of_id, turn)
+        weights = _trained(known, weights, counts, turn)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
             texts = _id_arrays(batch)
-            tokens = attention.log10_of_classes(weights, bigrams, attention.windows([of_id[x] for x in texts]))
+            tokens = attention.log10_of_classes(weights, counts, attention.windows(texts))
             tokens += share[np.concatenate(texts)]
             starts = np.cumsum([0] + [len(x) for x in texts[:-1]])
             yield pa.record_batch([batch.column("doc_id"), np.add.reduceat(tokens, starts)], ["doc_id", "score"])
