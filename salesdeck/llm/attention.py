@@ -25,7 +25,7 @@ SHAPES = {
     "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
     "group": (WIDTH, GROUPS), "member": (GROUPS, WIDTH, IN_GROUP),
 }
-MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+EARLIER = np.tri(WINDOW, dtype=np.float32)
 
 
 def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +107,10 @@ def windows(texts: list[np.ndarray]) -> Windows:
 def _attend(w: dict[str, np.ndarray], counts: Counts, inputs: np.ndarray):
     x = w["class"][counts.of_id[inputs]] + w["high"][inputs >> 8] + w["low"][inputs & 255] + w["place"]
     q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1)
-    a *= WIDTH**-0.5
-    a += MASK
-    a -= a.max(axis=2, keepdims=True)
+    a = (q * WIDTH**-0.5) @ k.transpose(0, 2, 1)
+    np.clip(a, -60, 60, out=a)  # so that neither the exponentials nor their sum leave the range of numbers
     np.exp(a, out=a)
+    a *= EARLIER
     a /= a.sum(axis=2, keepdims=True)
     return x, q, k, v, a, a @ v
 
