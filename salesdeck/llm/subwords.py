@@ -2,11 +2,17 @@
 
 The vocabulary drops white space and never merges across it, so a text's ids are those of
 its words in turn. Each worker encodes a distinct word once and remembers its ids.
+
+Most words consist of ASCII characters and Latin letters with accents. The vocabulary lower-cases
+them and cuts them into runs of letters, single digits and runs of other characters, each encoded
+alone. Doing the same here lets words that differ in case or punctuation share the work; all
+other words go through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -14,6 +20,10 @@ from functools import lru_cache
 import pyarrow as pa
 
 ID_BYTES = 4
+ACCENTED = "ß-öø-ÿ"
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{ACCENTED}]+|[0-9]|[^a-z0-9{ACCENTED}\n]+")
+SPECIAL = "<|"  # starts the vocabulary's control tokens
 
 
 class WordEncoder:
@@ -24,6 +34,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The vocabulary writes each byte as one character.
+        letters = filter(str.isalpha, map(chr, range(0xDF, 0x100)))
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.pieces: dict[str, bytes] = {}
         self.generation = max_words // 2
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}  # words in use move on from here, the others go
@@ -33,9 +47,24 @@ class WordEncoder:
             self.known, self.older = {}, self.known
         again = new & self.older.keys()
         self.known.update((w, self.older[w]) for w in again)
-        first = list(new - again)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in first], add_special_tokens=False)
-        self.known.update(zip(first, (array("I", e.ids).tobytes() for e in found), strict=True))
+        plain, other = [], []
+        for word in new - again:
+            text = word.decode()
+            (plain if PLAIN.fullmatch(text) and SPECIAL not in text else other).append(text)
+        self.known.update(self._from_pieces(plain))
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((w.encode(), array("I", e.ids).tobytes()) for w, e in zip(other, found, strict=True))
+
+    def _from_pieces(self, words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        lower = "\n".join(words).lower()
+        if len(self.pieces) > self.generation:
+            self.pieces = {}
+        model = self.tokenizer.model
+        for piece in set(PIECES.findall(lower)) - self.pieces.keys():
+            spelled = piece if piece.isascii() else piece.translate(self.spelling)
+            self.pieces[piece] = array("I", [t.id for t in model.tokenize(spelled)]).tobytes()
+        for word, text in zip(words, lower.split("\n"), strict=bool(words)):
+            yield word.encode(), b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]

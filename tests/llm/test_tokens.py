@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 import tempfile
 import zlib
 
@@ -35,6 +36,15 @@ def test_word_encoder_equals_the_library(spark):
         assert found == library_ids(texts)
 
 
+def test_words_from_pieces_equal_the_library():
+    """Random words, made up for the test, of letters, contractions, digits, marks and control strings."""
+    rng = random.Random(5)
+    letters = "aZ'sStTdDmMlLrRvVeE09.,!-<|>ßÀÿ÷×éÉ\x1c\x7f\x85\xa0İıſµªº²½ǅΣς中٣\u0301~`"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(20_000)] + ["<|endoftext|>", "a<|endoftext|>b", "DON'T"]
+    found = WordEncoder(WORDS, 5000).encode([w.encode() for w in words])
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == library_ids(words)
+
+
 @pytest.mark.parametrize("segment", [1 << 20, 700])
 def test_token_files_give_back_every_id(spark, monkeypatch, segment):
     monkeypatch.setattr(token_files, "SEGMENT_TOKENS", segment)
