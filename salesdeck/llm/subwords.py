@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import pyarrow as pa
 
@@ -45,7 +46,7 @@ class WordEncoder:
     def _learn(self, new: set[bytes]) -> None:
         if len(self.known) + len(new) > self.generation:
             self.known, self.older = {}, self.known
-        again = new & self.older.keys()
+        again = set(filter(self.older.__contains__, new))
         self.known.update((w, self.older[w]) for w in again)
         plain, other = [], []
         for word in new - again:
@@ -60,7 +61,7 @@ class WordEncoder:
         if len(self.pieces) > self.generation:
             self.pieces = {}
         model = self.tokenizer.model
-        for piece in set(PIECES.findall(lower)) - self.pieces.keys():
+        for piece in set(filterfalse(self.pieces.__contains__, PIECES.findall(lower))):
             spelled = piece if piece.isascii() else piece.translate(self.spelling)
             self.pieces[piece] = array("I", [t.id for t in model.tokenize(spelled)]).tobytes()
         for word, text in zip(words, lower.split("\n"), strict=bool(words)):
@@ -69,7 +70,8 @@ class WordEncoder:
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         distinct = set().union(*split)
-        if new := distinct - self.known.keys():
+        # Subtracting the keys would walk through all of them.
+        if new := set(filterfalse(self.known.__contains__, distinct)):
             if len(self.known) + len(new) > self.generation:
                 new = distinct  # a new generation starts, which needs all words at hand
             self._learn(new)
