@@ -3,7 +3,8 @@
 The codebooks are learned by Lloyd's rounds over integers, so results do not depend on how rows
 are split. The parts live in partitions by (position, entry, salt). In each round the owners sum
 up their resident members, and only parts that change to another entry travel. The salt spreads
-an entry that very many parts choose over all partitions.
+an entry that very many parts choose over all partitions. Every other round is a checkpoint: each
+round reads the one before twice, so without these the plan would double from round to round.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesdeck.llm.common import stored
 from salesdeck.llm.hot_groups import join_groups
+from salesdeck.session import checkpoint_root
 
 # Larger components are cut to this, so that squared distances fit into a long.
 LARGEST = 2.0**26
@@ -64,11 +66,13 @@ def _square(part: Column) -> Column:
 
 
 def _updated(members: DataFrame, codebooks: list[np.ndarray]) -> list[np.ndarray]:
-    """Every entry replaced by the floored mean of its members; one without members stays."""
+    """Every entry replaced by the floored mean of its members; one without members stays.
+
+    Each partition sums up its own members, and only these sums are shuffled.
+    """
     width = max(book.shape[1] for book in codebooks)
     sums = [F.sum(F.get("part", F.lit(i))).alias(f"s{i}") for i in range(width)]
-    resident = members.groupBy("position", "entry", "salt").agg(F.count("*").alias("n"), *sums)
-    entries = resident.groupBy("position", "entry").agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(width)])
+    entries = members.groupBy("position", "entry").agg(F.count("*").alias("n"), *sums)
     new = [book.copy() for book in codebooks]
     for row in entries.collect():  # one row for each entry in use
         book = new[row["position"]]
@@ -78,6 +82,7 @@ def _updated(members: DataFrame, codebooks: list[np.ndarray]) -> list[np.ndarray
 
 def learn_and_encode(parts: DataFrame, codebooks: list[np.ndarray], rounds: int) -> tuple[DataFrame, list[np.ndarray]]:
     """``parts`` (row, position, part, ...) with their final ``entry`` and ``error``, and the learned codebooks."""
+    checkpoint_root(parts.sparkSession)  # names a folder on a single machine that has none
     tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     home = ["position", "entry", "salt"]
     salted = parts.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(tasks)).cast("int"))
@@ -89,7 +94,7 @@ def learn_and_encode(parts: DataFrame, codebooks: list[np.ndarray], rounds: int)
             stay = judged.where("next = entry").drop("next")
             moved = judged.where("next != entry").withColumn("entry", F.col("next")).drop("next")
             members = stay.unionByName(moved.repartition(tasks, *home))
-        members = members.persist(StorageLevel.MEMORY_AND_DISK)
+        members = members.checkpoint() if turn % 2 else members.persist(StorageLevel.MEMORY_AND_DISK)
         codebooks = _updated(members, codebooks)
         if earlier is not None:
             earlier.unpersist()
