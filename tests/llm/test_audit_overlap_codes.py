@@ -8,13 +8,14 @@ import random
 import re
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salesdeck.llm import word_overlap
 from salesdeck.llm.filter_audit import audit_filters, failing_documents
 from salesdeck.llm.hot_groups import join_groups
-from salesdeck.llm.vector_codes import compress_vectors
+from salesdeck.llm.vector_codes import compress_vectors, learn_and_encode
 from salesdeck.llm.word_overlap import overlapping_documents
 from tests.llm.samples import documents, odd_texts, sentence
 
@@ -158,6 +159,12 @@ def test_huge_components_and_other_lengths(spark):
     assert [(r.vec_id, r.error) for r in compress_vectors(vectors).orderBy("vec_id").collect()] == [(1, 0), (2, 0)]
 
 
+def test_rounds_do_not_double_the_plan(spark):
+    parts = spark.range(64).selectExpr("id as row", "0 as position", "array(cast(id as int)) as part")
+    coded, _ = learn_and_encode(parts, [np.array([[0], [9]])], rounds=5)
+    assert coded._jdf.queryExecution().executedPlan().toString().count("Exchange") < 10
+
+
 def test_large_and_small_groups_meet_their_rows(spark):
     rows = spark.range(5000).select("id", F.when(F.col("id") < 2000, -1).otherwise(F.col("id")).alias("k"))
     groups = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least"))
