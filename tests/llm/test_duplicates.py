@@ -84,6 +84,12 @@ def test_close_pairs_lose_none(spark, max_bits):
     assert {frozenset((r.a, r.b)) for r in close_pairs(fps, max_bits).collect()} == want
 
 
+def test_close_pairs_are_not_gathered_in_one_process(spark):
+    """Each fingerprint is looked up in some 70 places, which would be held whole to be broadcast."""
+    plan = close_pairs(spark.range(100).select(F.col("id").alias("fp")), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = spark.createDataFrame(chain + chain[:5] + [(1, i) for i in range(2, 30)] + [(500, 500), (30, 2)], "a long, b long")
