@@ -99,6 +99,18 @@ def test_nearly_all_near_copies_are_found_at_any_length(spark):
     assert found <= copies and len(found) >= 0.95 * len(copies)
 
 
+def test_copies_are_found_among_many_other_lines_with_the_same_phrase(spark):
+    """Made-up lines that share most of their words; in a copy each of the remaining words has a letter changed."""
+    rng = random.Random(3)
+    phrase, texts = sentence(rng, 60), []
+    for _ in range(14):
+        words = ["".join(rng.choices("abcdefghijklm", k=12)) for _ in range(12)]
+        texts += [f"{phrase} {' '.join(words)}", f"{phrase} {' '.join(w[:6] + 'z' + w[7:] for w in words)}"]
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == dict(enumerate(plain(texts)))
+    assert [i for i, t in rows.items() if not t] and all(bool(t) == (i % 2 == 0) for i, t in rows.items())
+
+
 def test_short_lines_go_if_all_words_are_the_same(spark):
     texts = ["All rights reserved\nPage 1 of 10\n---", "all rights reserved.\nPage 1 of 11\n---\n\nEnd", "END!\nPage 1 of 10"]
     rows = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(documents(spark, texts)).collect()}
