@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from salesdeck.llm import line_dedup
 from salesdeck.llm.line_dedup import drop_repeated_lines
 from tests.llm.samples import documents, odd_texts, sentence
 
@@ -122,3 +123,18 @@ def test_very_long_lines_are_compared_too(spark):
     words = rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=16_500)
     texts = [" ".join(words), " ".join([*words[:9000], "changed", *words[9001:]])]
     assert [r.lines_dropped for r in drop_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_only_links_leave_the_comparison_of_lines_left_apart(spark, monkeypatch):
+    """Made-up lines under two common keys, each a component of its own; every third is a near copy of the one before."""
+    rng, texts = random.Random(5), []
+    for i in range(30):
+        texts.append(texts[-1][:-3] + "zzz" if i % 3 == 2 else sentence(rng, 12))
+    monkeypatch.setattr(line_dedup, "BLOCK", 7)
+    rows = [(k, i, len(t), (-1, 60)) for k in (1, 2) for i, t in enumerate(texts)]
+    sharing = spark.createDataFrame(rows, "key long, h long, chars int, rep struct<h: long, chars: int>")
+    found = spark.createDataFrame([], "node long, component long")
+    norms = spark.createDataFrame(list(enumerate(texts)), "h long, norm string")
+    links = [tuple(sorted(r)) for r in line_dedup._links_apart(sharing, found, norms, 0.8).collect()]
+    near = [(a, b) for a, b in combinations(range(30), 2) if edits(texts[a], texts[b]) <= int(0.2 * max(len(texts[a]), len(texts[b])) + 1e-9)]
+    assert sorted(links) == near and len(near) >= 10
