@@ -21,6 +21,13 @@ UNDATED = "undated"
 LOG = "batch_no int, month string, new_lines long, stored_lines long, gmv_before decimal(38,2), gmv_after decimal(38,2), part string"
 
 
+def by_month(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The lines of both with their ``month``; stored ones lie apart by month already, so only new ones are shuffled."""
+    month = F.coalesce("year_month", F.lit(UNDATED))
+    rows = new.withColumn("month", month).repartition("month")
+    return rows if stored is None else rows.unionByName(stored.withColumn("month", month))
+
+
 class MonthlyLayer:
     """Clean order lines under ``root``, each month (and the undated lines) apart."""
 
@@ -62,9 +69,9 @@ class MonthlyLayer:
         gained = {r["month"]: r["n"] for r in new.groupBy(month.alias("month")).agg(F.count("*").alias("n")).collect()}
         stored = [(m, folder, gmv) for m, folder, gmv in self.current() if m in gained]
         part = f"{t.root}/months/b={batch_no:012d}-{attempt}"
-        rows = new if not stored else new.unionByName(self.spark.read.schema(new.schema).parquet(*[folder for _, folder, _ in stored]))
+        lines = self.spark.read.schema(new.schema).parquet(*[folder for _, folder, _ in stored]) if stored else None
         if gained:
-            rows.withColumn("month", month).repartition("month").write.partitionBy("month").parquet(part)
+            by_month(new, lines).write.partitionBy("month").parquet(part)
         written = self.spark.read.schema(new.schema).parquet(*[f"{part}/month={m}" for m in gained]) if gained else new
         lines = written.groupBy(month.alias("month")).agg(F.count("*").alias("stored_lines"))
         trend = MONTHLY.aggregate(master_lines_without_voucher(written, self.catalog, self.channels)).select(

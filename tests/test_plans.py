@@ -8,6 +8,7 @@ import io
 import pytest
 
 from salesdeck.plans import jobs
+from salesdeck.plans.months import by_month
 from tests.conftest import data_root
 
 REPORT_JOBS = [
@@ -47,3 +48,11 @@ def test_clean_lines_are_written_once_for_jobs_that_use_them_twice(spark, name,
     """Beyond the written clean lines, a plan reads the export only where it reports on raw rows."""
     plan = plan_text(getattr(jobs, name)(spark, str(data_root() / "sf0.001")))
     assert sum(line.startswith("Location") and "order_export" in line for line in plan.splitlines()) == scans
+
+
+def test_stored_months_are_not_shuffled_again(spark):
+    lines = spark.createDataFrame([("2024-01", 1), (None, 2)], "year_month string, n int")
+    rows = by_month(lines, lines)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange")
+    assert sorted(r.month for r in rows.collect()) == ["2024-01", "2024-01", "undated", "undated"]
