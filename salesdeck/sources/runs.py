@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesdeck.session import new_work_dir
-from salesdeck.sources.layers import COMMITS, commit_run, latest_run, new_run_id, run_folder
+from salesdeck.sources.layers import COMMITS, commit_run, latest_run, new_run_id, run_folder, write_table
 
 
 class StoredRuns:
@@ -31,7 +31,7 @@ class StoredRuns:
 
     def save(self, run_id: str, layer: str, df: DataFrame) -> DataFrame:
         """Store a layer of the run and read it back."""
-        df.write.mode("errorifexists").parquet(self._path(run_id, layer))
+        write_table(df, self._path(run_id, layer))
         return self.read(run_id, layer)
 
     def read(self, run_id: str, layer: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesdeck.operators import clean
+from salesdeck.operators import clean, master
 from salesdeck.sources.csv_exports import read_csv_export
 from salesdeck.sources.layers import commit_run, new_run_id, read_layer, run_folder, save_layer, write_csv
 from salesdeck.sources.tables import ExportSchemaError
@@ -30,6 +32,19 @@ def test_layer_written_twice_reads_as_one_copy(spark):
     assert multiset(back) == multiset(lines)
 
 
+def test_layers_are_stored_with_zstandard(spark):
+    files = list(Path(save_layer(spark.range(3), tempfile.mkdtemp(prefix="layer-test-"))).glob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
+
+
+def test_lines_meet_vouchers_before_they_carry_dimensions(spark):
+    t = example_tables(spark)
+    lines = clean.clean_order_lines(t["order_export"], t["product_catalog"], t["exclusion_list"])
+    built = master.build_master_lines(lines, t["product_catalog"], t["channel_master"], t["voucher_usage"])
+    joins = re.findall(r"Join LeftOuter, \((\w+)#", built._jdf.queryExecution().optimizedPlan().toString())
+    assert joins[:3] == ["channel_id", "sku", "order_id"]
+
+
 def test_uncommitted_run_is_invisible(spark):
     root = tempfile.mkdtemp(prefix="layer-test-")
     first = spark.range(3).withColumn("v", F.lit("old"))
