@@ -45,6 +45,21 @@ def test_lines_meet_vouchers_before_they_carry_dimensions(spark):
     assert joins[:3] == ["channel_id", "sku", "order_id"]
 
 
+def test_code_generated_for_cleaning_is_short_enough_to_compile(spark, capsys):
+    t = example_tables(spark)
+    lines = clean.clean_order_lines(t["order_export"], t["product_catalog"], t["exclusion_list"])
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        lines.explain("codegen")
+    finally:
+        spark.conf.set(adaptive, before)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets longer methods for ever.
+    assert sizes and max(sizes) < 8000
+
+
 def test_uncommitted_run_is_invisible(spark):
     root = tempfile.mkdtemp(prefix="layer-test-")
     first = spark.range(3).withColumn("v", F.lit("old"))
