@@ -29,6 +29,10 @@ PRICES = [
     ("inf", Decimal("0")),
     ("1_000", Decimal("0")),
     ("99999999999", Decimal("0")),
+    ("9999999999", Decimal("9999999999")),
+    ("0012", Decimal("12")),
+    ("12\n", Decimal("12")),
+    ("١٢", Decimal("0")),
 ]
 
 TIMES = [
